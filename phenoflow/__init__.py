@@ -8,4 +8,22 @@ and returns Spark DataFrames, so the work is planned by Catalyst and spread
 over the cluster.
 """
 
+import sys
+
 __all__ = ["sources", "operators", "functions", "plans", "streaming"]
+
+
+def _ship_by_value() -> None:
+    """Send the package's code to Python workers inside the pickled task functions.
+
+    Executors then need no installed copy of the package; only NumPy,
+    pandas and PyArrow, which PySpark's Arrow support needs anyway.
+    """
+    try:
+        from pyspark import cloudpickle
+    except ImportError:
+        return
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_by_value()

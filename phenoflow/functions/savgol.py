@@ -16,8 +16,6 @@ interpreted lambda per weight and element, about a thousand times slower.
 
 from __future__ import annotations
 
-from functools import lru_cache
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -33,15 +31,21 @@ def check_parameters(window: int, order: int) -> None:
         raise ValueError(f"order must be at least 0 and below the window ({window}), got {order}")
 
 
-@lru_cache(maxsize=256)
+_PROJECTIONS: dict[tuple[int, int], np.ndarray] = {}
+
+
 def projection(window: int, order: int) -> np.ndarray:
     """H: H[r][k] is the weight of sample k in the fitted value at position r."""
+    cached = _PROJECTIONS.get((window, order))
+    if cached is not None:
+        return cached
     check_parameters(window, order)
     half = window // 2
     pos = (np.arange(window, dtype=np.float64) - half) / max(half, 1)
     vander = np.vander(pos, order + 1, increasing=True)
     hat = vander @ np.linalg.pinv(vander)
     hat.setflags(write=False)
+    _PROJECTIONS[(window, order)] = hat
     return hat
 
 

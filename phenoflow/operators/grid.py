@@ -96,3 +96,13 @@ def daily_coverage(observations: DataFrame) -> DataFrame:
         F.count(v).alias("n_values"),
         F.count_if((v < -1) | (v > 1)).alias("n_out_of_range"),
     )
+
+
+def daily_coverage_sql(observations_sql: str) -> str:
+    """DuckDB statement of daily_coverage over the observations statement."""
+    return f"""
+WITH obs AS ({observations_sql})
+SELECT season, obs_date, count(*) AS n_locations, count(value) AS n_values,
+       count(*) FILTER (WHERE value < -1 OR value > 1) AS n_out_of_range
+FROM obs GROUP BY season, obs_date
+"""

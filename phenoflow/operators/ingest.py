@@ -161,3 +161,74 @@ def filter_season(observations: DataFrame, season: str) -> DataFrame:
 def sort_observations(observations: DataFrame) -> DataFrame:
     """All observations in ascending lat, lon and date order."""
     return observations.orderBy("lat", "lon", "obs_date")
+
+
+# DuckDB statement of the clean observations (load_observations), used to test
+# the job: earliest file then line wins per (lat, lon, day); ids by (lat, lon);
+# cells by coordinates rounded half to even at five decimals.
+OBSERVATIONS_SQL = """
+WITH files AS (
+  SELECT file_id, season, row_number() OVER (ORDER BY season, file_name, file_id) AS file_rank
+  FROM scene_files),
+scan AS (
+  SELECT r.file_id, r.line_no, f.file_rank, f.season, r.lat, r.lon,
+         CAST(r.obs_time AS DATE) AS obs_date,
+         CASE WHEN isnan(r.ndvi) THEN NULL ELSE r.ndvi END AS value
+  FROM ndvi_readings r JOIN files f ON r.file_id = f.file_id
+  WHERE r.lat IS NOT NULL AND r.lon IS NOT NULL AND r.obs_time IS NOT NULL),
+dedup AS (
+  SELECT * FROM scan
+  QUALIFY row_number() OVER (PARTITION BY lat, lon, obs_date ORDER BY file_rank, line_no) = 1),
+locs AS (
+  SELECT lat, lon, CAST(row_number() OVER (ORDER BY lat, lon) - 1 AS BIGINT) AS location_no,
+         lat * 100000.0 AS ylat, lon * 100000.0 AS ylon
+  FROM (SELECT DISTINCT lat, lon FROM dedup)),
+rounded AS (
+  SELECT lat, lon, location_no,
+         CASE WHEN ylat - floor(ylat) = 0.5
+              THEN CASE WHEN floor(ylat) % 2 = 0 THEN floor(ylat) ELSE floor(ylat) + 1 END
+              ELSE round(ylat) END / 100000.0 AS rlat,
+         CASE WHEN ylon - floor(ylon) = 0.5
+              THEN CASE WHEN floor(ylon) % 2 = 0 THEN floor(ylon) ELSE floor(ylon) + 1 END
+              ELSE round(ylon) END / 100000.0 AS rlon
+  FROM locs),
+grid_rows AS (
+  SELECT rlat, CAST(dense_rank() OVER (ORDER BY rlat DESC) - 1 AS INTEGER) AS grid_row
+  FROM (SELECT DISTINCT rlat FROM rounded)),
+grid_cols AS (
+  SELECT rlon, CAST(dense_rank() OVER (ORDER BY rlon) - 1 AS INTEGER) AS grid_col
+  FROM (SELECT DISTINCT rlon FROM rounded))
+SELECT d.season, l.location_no, printf('LOC_%04d', l.location_no) AS location_id, d.lat, d.lon,
+       gr.grid_row, gc.grid_col, d.obs_date, d.value, d.file_id, d.line_no
+FROM dedup d
+JOIN rounded l ON d.lat = l.lat AND d.lon = l.lon
+JOIN grid_rows gr ON l.rlat = gr.rlat
+JOIN grid_cols gc ON l.rlon = gc.rlon
+"""
+
+# DuckDB statement of location_ids over the same observations.
+LOCATION_IDS_SQL = """
+WITH obs AS (""" + OBSERVATIONS_SQL + """)
+SELECT location_no, location_id, lat, lon, count(*) AS n_days,
+       min(obs_date) AS first_date, max(obs_date) AS last_date
+FROM obs GROUP BY location_no, location_id, lat, lon
+"""
+
+# DuckDB statement of grid_index: distinct rounded values per axis with their rank.
+GRID_INDEX_SQL = """
+WITH obs AS (""" + OBSERVATIONS_SQL + """),
+locs AS (SELECT DISTINCT location_no, lat, lon, grid_row, grid_col FROM obs),
+r AS (SELECT lat * 100000.0 AS ylat, lon * 100000.0 AS ylon, grid_row, grid_col FROM locs),
+rr AS (
+  SELECT CASE WHEN ylat - floor(ylat) = 0.5
+              THEN CASE WHEN floor(ylat) % 2 = 0 THEN floor(ylat) ELSE floor(ylat) + 1 END
+              ELSE round(ylat) END / 100000.0 AS rlat,
+         CASE WHEN ylon - floor(ylon) = 0.5
+              THEN CASE WHEN floor(ylon) % 2 = 0 THEN floor(ylon) ELSE floor(ylon) + 1 END
+              ELSE round(ylon) END / 100000.0 AS rlon,
+         grid_row, grid_col
+  FROM r)
+SELECT 'row' AS axis, rlat AS rounded, min(grid_row) AS idx, count(*) AS n_locations FROM rr GROUP BY rlat
+UNION ALL
+SELECT 'col' AS axis, rlon AS rounded, min(grid_col) AS idx, count(*) AS n_locations FROM rr GROUP BY rlon
+"""

@@ -62,3 +62,28 @@ def valid_runs(runs: DataFrame, actions: DataFrame) -> DataFrame:
     checked = validate_run_requests(runs, actions).where("valid").drop("valid", "reason")
     seasons = session_seasons(actions).select("session_id", "season")
     return checked.join(seasons, "session_id")
+
+
+# DuckDB statement of validate_run_requests: defaults, then the first broken rule.
+VALIDATE_RUN_REQUESTS_SQL = """
+WITH r AS (
+  SELECT DISTINCT run_id, session_id,
+         CAST(coalesce(window_size, 31) AS INTEGER) AS window_size,
+         CAST(coalesce(poly_order, 2) AS INTEGER) AS poly_order,
+         CAST(coalesce(min_cluster_size, 3) AS INTEGER) AS min_cluster_size,
+         CAST(coalesce(min_samples, 2) AS INTEGER) AS min_samples,
+         CASE WHEN epsilon IS NULL OR isnan(epsilon) THEN 0.05 ELSE epsilon END AS epsilon
+  FROM cluster_runs),
+v AS (
+  SELECT r.*,
+         CASE WHEN r.session_id NOT IN (SELECT session_id FROM selection_actions) THEN 'unknown_session'
+              WHEN window_size % 2 = 0 OR window_size < 5 OR window_size > 61 THEN 'bad_window'
+              WHEN poly_order < 1 OR poly_order > 5 OR poly_order >= window_size THEN 'bad_order'
+              WHEN min_cluster_size < 2 OR min_cluster_size > 20 THEN 'bad_min_cluster_size'
+              WHEN min_samples < 1 OR min_samples > 10 THEN 'bad_min_samples'
+              WHEN epsilon < 0 OR epsilon > 0.5 THEN 'bad_epsilon' END AS reason
+  FROM r)
+SELECT run_id, session_id, window_size, poly_order, min_cluster_size, min_samples, epsilon,
+       reason IS NULL AS valid, reason
+FROM v
+"""

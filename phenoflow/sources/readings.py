@@ -137,3 +137,39 @@ def file_audit(tables: Tables) -> DataFrame:
         (F.col("n_lines") == n_received).alias("complete"),
         (F.expr("timestampdiff(MICROSECOND, exported_at, arrived_at)") / F.lit(3.6e9)).alias("delay_hours"),
     )
+
+
+# DuckDB statement of readings_validation: the first broken rule per reading.
+READINGS_VALIDATION_SQL = """
+WITH t AS (
+  SELECT r.file_id, r.line_no,
+         CASE WHEN f.file_id IS NULL THEN 'unknown_file'
+              WHEN r.lat IS NULL OR r.lon IS NULL THEN 'null_coordinate'
+              WHEN r.obs_time IS NULL THEN 'null_time'
+              WHEN isnan(r.ndvi) THEN 'nan_value'
+              WHEN r.ndvi < -1 OR r.ndvi > 1 THEN 'out_of_range' END AS reason,
+         r.lat, r.lon, r.obs_time, r.ndvi
+  FROM ndvi_readings r LEFT JOIN scene_files f ON r.file_id = f.file_id)
+SELECT file_id, line_no, reason,
+       reason IN ('unknown_file', 'null_coordinate', 'null_time') AS quarantined,
+       lat, lon, obs_time, ndvi
+FROM t WHERE reason IS NOT NULL
+"""
+
+# DuckDB statement of file_audit: one row per manifest file.
+FILE_AUDIT_SQL = """
+SELECT f.file_id, f.file_name, f.season, f.n_lines AS n_declared,
+       count(r.file_id) AS n_rows,
+       count(DISTINCT r.line_no) AS n_received,
+       count(r.file_id) - count(DISTINCT r.line_no) AS n_repeated,
+       min(r.obs_time) AS first_time, max(r.obs_time) AS last_time,
+       count(*) FILTER (WHERE r.obs_time IS NOT NULL
+                          AND CAST(year(r.obs_time) AS VARCHAR) <> f.season) AS n_off_season,
+       count(*) FILTER (WHERE r.obs_time IS NOT NULL
+                          AND CAST(r.obs_time AS DATE) <> r.obs_time) AS n_timed,
+       count(*) FILTER (WHERE r.file_id IS NOT NULL AND (r.ndvi IS NULL OR isnan(r.ndvi))) AS n_missing,
+       f.n_lines = count(DISTINCT r.line_no) AS complete,
+       date_diff('microsecond', f.exported_at, f.arrived_at) / 3600000000.0 AS delay_hours
+FROM scene_files f LEFT JOIN ndvi_readings r ON r.file_id = f.file_id
+GROUP BY f.file_id, f.file_name, f.season, f.n_lines, f.exported_at, f.arrived_at
+"""

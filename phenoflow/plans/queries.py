@@ -9,6 +9,8 @@ with the largest final selection; jobs about runs cover every valid request.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,8 @@ from phenoflow.functions.scalars import (
 )
 from phenoflow.operators import distance, grid, ingest, phenology, selection, series
 from phenoflow.operators.requests import DISTANCE_KEY
+from phenoflow.plans import jobs
+from phenoflow.plans.storage import checkpoint_dir
 from phenoflow.plans.study import Study
 from phenoflow.sources import readings
 
@@ -29,6 +33,7 @@ PREVIEW_SEED = 42
 NEAREST_K = 5
 
 _studies: dict[tuple[int, str], Study] = {}
+_stores: dict[tuple[int, str], str | None] = {}
 
 
 def study(spark: SparkSession, root: str) -> Study:
@@ -268,9 +273,25 @@ def spanning_tree(spark, root):
     return study(spark, root).tree
 
 
+def _store_dir(spark, root):
+    """A distance store for this data set in the shared checkpoint folder, if one is set.
+
+    Each Study gets its own store, so stored keys always belong to the data
+    read in this session.
+    """
+    key = (id(spark), root)
+    if key not in _stores:
+        folder = checkpoint_dir(spark)
+        _stores[key] = f"{folder.rstrip('/')}/distance-store-{uuid.uuid4().hex}" if folder else None
+    return _stores[key]
+
+
 def distance_store(spark, root):
     s = study(spark, root)
-    return s.key_distances.select(*DISTANCE_KEY, "a", "b", "distance")
+    store = _store_dir(spark, root)
+    if store is None:
+        return s.key_distances.select(*DISTANCE_KEY, "a", "b", "distance")
+    return jobs.store_distances(s, store)
 
 
 def hdbscan_labels(spark, root):
@@ -293,7 +314,12 @@ def cluster_run_batch(spark, root):
 
 
 def recluster_from_store(spark, root):
-    return study(spark, root).cluster_runs
+    s = study(spark, root)
+    store = _store_dir(spark, root)
+    if store is None:
+        return s.cluster_runs
+    jobs.store_distances(s, store)
+    return jobs.recluster_from_store(s, store)
 
 
 def cluster_counts(spark, root):

@@ -62,3 +62,16 @@ def test_labels_match_single_task_version(study):
         assert sorted(w[keep]) == pytest.approx(sorted(tree_weights[run_id]))
         want = hdbscan.cluster_labels(nodes, a[keep], b[keep], w[keep], run["min_cluster_size"], run["epsilon"])
         assert labels[run_id] == want
+
+
+def test_store_reuse_and_relabel(study, tmp_path):
+    from phenoflow.plans import jobs
+
+    store = str(tmp_path / "store")
+    first = jobs.store_distances(study, store)
+    again = jobs.store_distances(study, store)
+    assert first.count() == again.count() == study.key_distances.count()
+    assert study.spark.read.parquet(f"{store}/_keys").count() == study.distance_keys.count()
+    relabelled = sorted(tuple(r) for r in jobs.recluster_from_store(study, store).collect())
+    direct = sorted(tuple(r) for r in study.cluster_runs.collect())
+    assert relabelled == direct

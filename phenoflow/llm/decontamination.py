@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from phenoflow.llm.words import ALPHANUMERIC, split_words
+from phenoflow.llm.words import ALPHANUMERIC, slices, split_words
 
 WINDOW = 10
 #: Characters of benchmark text sent to the tasks at once.
@@ -129,11 +129,7 @@ def _searcher(sent, last: bool):
     def search(batches):
         passages = Passages(sent.value)
         for batch in batches:
-            at = 0
-            while at < batch.num_rows:
-                rows = max(1, int(SLICE_BYTES * batch.num_rows / max(batch.column(1).nbytes, 1)))
-                part = batch.slice(at, rows)
-                at += rows
+            for part in slices(batch, 1, SLICE_BYTES):
                 counts, found = find_matches(part.column(1), passages)
                 earlier = part.column(3).to_pylist() if part.column(3).values is not None and len(part.column(3).flatten()) else [[]] * part.num_rows
                 text = pa.nulls(part.num_rows, pa.string()) if last else part.column(1)

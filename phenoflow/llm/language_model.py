@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from phenoflow.llm.words import SPACED, split_words
+from phenoflow.llm.words import SPACED, slices, split_words
 
 HIDDEN = 16
 WIDE = 32
@@ -38,6 +38,8 @@ FIRST_DOCS = 400
 #: Words with at least this share of all tokens are sent to every task: 1 / SHARE words at most.
 SHARE = 2e-6
 END_HASH = -1
+#: Bytes of text that a task works on at once.
+SLICE_BYTES = 10 << 20
 
 
 def letter_class(last_byte: np.ndarray) -> np.ndarray:
@@ -231,7 +233,7 @@ def run(network: Network, prepared, lengths: np.ndarray, learn: bool) -> np.ndar
 
 def _word_counts(batches):
     """Each word's count in the training texts of a batch."""
-    for batch in batches:
+    for batch in (part for whole in batches for part in slices(whole, 0, SLICE_BYTES)):
         words = split_words(batch.column(0), SPACED)
         hashes, at, n = np.unique(words.hashes, return_index=True, return_counts=True)
         yield pa.RecordBatch.from_arrays(
@@ -271,7 +273,7 @@ def _average_weights(training: DataFrame, vocabulary, text: str) -> list[np.ndar
 
     def train(batches):
         own, tokens = Network([w.copy() for w in common.value]), 0
-        for batch in batches:
+        for batch in (part for whole in batches for part in slices(whole, 0, SLICE_BYTES)):
             found = split_words(batch.column(0), SPACED)
             run(own, prepare(found, vocabulary.value), np.diff(found.first) + 1, learn=True)
             tokens += len(found.hashes) + batch.num_rows
@@ -306,7 +308,7 @@ def score(docs: DataFrame, in_training: Column, key: str = "doc_id", text: str =
 
     def read(batches):
         network = Network(weights.value)
-        for batch in batches:
+        for batch in (part for whole in batches for part in slices(whole, 1, SLICE_BYTES)):
             words = split_words(batch.column(1), SPACED)
             lengths = np.diff(words.first) + 1
             prepared = prepare(words, vocabulary.value)
@@ -317,7 +319,7 @@ def score(docs: DataFrame, in_training: Column, key: str = "doc_id", text: str =
                 ["doc", "n_tokens", "n_known", "base", "score"])
 
     def rare(batches):
-        for batch in batches:
+        for batch in (part for whole in batches for part in slices(whole, 1, SLICE_BYTES)):
             words = split_words(batch.column(1), SPACED)
             at = np.flatnonzero(vocabulary.value.find(words.hashes) < 0)
             doc = np.searchsorted(words.first, at, side="right") - 1

@@ -61,6 +61,16 @@ def column_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return text, ends - ends[0]
 
 
+def slices(batch: pa.RecordBatch, column: int, size: int):
+    """Cut a batch into runs of rows with about `size` bytes of text each, so memory stays bounded."""
+    _, offsets = column_bytes(batch.column(column))
+    at = 0
+    while at < batch.num_rows:
+        stop = max(at + 1, int(np.searchsorted(offsets, offsets[at] + size, side="right")) - 1)
+        yield batch.slice(at, stop - at)
+        at = stop
+
+
 def split_words(column: pa.Array, alphabet: np.ndarray = SPACED) -> Words:
     """Find and hash every word of every text of an Arrow string column."""
     text, offsets = column_bytes(column)

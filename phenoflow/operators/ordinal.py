@@ -7,35 +7,26 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-_LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in its low 33 bits
+#: Bands per unit of the first sort column; with degrees of latitude, about 20 m each.
+BANDS_PER_UNIT = 5000
 
 
-def global_ordinal(df: DataFrame, order_cols: Sequence[str], name: str,
-                   num_partitions: int | None = None) -> DataFrame:
+def global_ordinal(df: DataFrame, order_cols: Sequence[str], name: str) -> DataFrame:
     """Add `name`, the 0-based position of each row in ascending `order_cols` order.
 
-    The columns must identify a row.  Rows are range-partitioned and sorted
-    within partitions, so no task sees more than its share; each row's
-    position is its partition's offset (a running count over one row per
-    partition, broadcast back) plus its index inside the partition.  Both uses
-    of the range exchange are the same plan, so Spark reads one shuffle and the
-    numbering is stable under retries.
+    The columns must identify a row, and the first must be a number.  Rows are
+    numbered inside bands of the first column, and each band counts on from the
+    rows of the bands before it.  A band follows from the row's own values, so
+    the numbers do not depend on partitioning, sampling or retries.
     """
-    spark = df.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (
-        df.repartitionByRange(n, *order_cols)
-        .sortWithinPartitions(*order_cols)
-        .withColumn("_mid", F.monotonically_increasing_id())
-        .withColumn("_pid", F.shiftright("_mid", _LOCAL_BITS))
-    )
-    counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select(
-        "_pid", (F.sum("_n").over(Window.orderBy("_pid")) - F.col("_n")).alias("_off")
-    )
-    local = F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))
+    band = F.floor(F.col(order_cols[0]) * BANDS_PER_UNIT)
+    banded = df.withColumn("_band", band)
+    earlier = Window.orderBy("_band").rowsBetween(Window.unboundedPreceding, -1)
+    before = df.groupBy(band.alias("_band")).agg(F.count(F.lit(1)).alias("_n")).select(
+        "_band", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    inside = F.row_number().over(Window.partitionBy("_band").orderBy(*order_cols)) - 1
     return (
-        ranged.join(F.broadcast(offsets), "_pid")
-        .withColumn(name, (F.col("_off") + local).cast("long"))
-        .drop("_mid", "_pid", "_off")
+        banded.withColumn("_inside", inside).join(before, "_band")
+        .withColumn(name, (F.col("_before") + F.col("_inside")).cast("long"))
+        .drop("_band", "_inside", "_before")
     )

@@ -118,8 +118,10 @@ def select_random(actions: DataFrame, selectable: DataFrame) -> DataFrame:
 
 def _payload_ids(payload):
     text = F.regexp_replace(payload, r"^\s+|\s+$", "")
-    parsed = F.from_json(text, "array<string>")
-    looks_like_array = text.startswith("[") & text.endswith("]")
+    parsed = F.from_json(text, "array<string>", {"allowSingleQuotes": "false"})
+    # the parser stops at the end of the array, so text after it shows as a second bracket outside of strings
+    bare = F.regexp_replace(text, r'"(?:[^"\\]|\\.)*"', "")
+    looks_like_array = bare.rlike(r"^\[[^\[\]]*\]$")
     valid = F.coalesce(looks_like_array & parsed.isNotNull() & (F.size(parsed) >= 1), F.lit(False))
     return valid, parsed
 

@@ -244,7 +244,9 @@ def series_pairs(spark, root):
 def dtw_workload(spark, root):
     s = study(spark, root)
     rows = s.key_rows.select(*DISTANCE_KEY, "location_no", "obs_date")
-    return _run_view(s, distance.dtw_workload(rows, DISTANCE_KEY)).drop(*DISTANCE_KEY)
+    counted = _run_view(s, distance.dtw_workload(rows, DISTANCE_KEY)).drop(*DISTANCE_KEY)
+    return s.runs.select("run_id").join(counted, "run_id", "left").fillna(0).fillna(
+        {"matrix_shape": "0 × 0", "locations_text": "0", "size_text": "~0.0 MB"})  # runs with an empty selection too
 
 
 def dtw_distances(spark, root):
@@ -392,7 +394,7 @@ def wide_series_export(spark, root):
     s = study(spark, root)
     aligned = s.per_run(s.aligned)
     longest = aligned.agg(F.max("n_dates")).first()[0] or 0
-    cols = [F.col("series")[i].alias(f"d{i:03d}") for i in range(longest)]
+    cols = [F.get(F.col("series"), F.lit(i)).alias(f"d{i:03d}") for i in range(longest)]
     return aligned.select("run_id", "location_no", "location_id", *cols)
 
 

@@ -124,7 +124,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80, key: str = "doc_id", tex
     members = spread.join(sizes, "bucket").checkpoint()
     shared = members.groupBy("node").agg(F.sum("size").alias("shared"))
     open_ = members.select("bucket", "node", "n").join(shared, "node").checkpoint()
-    texts = source.join(shared.select(F.col("node").alias("doc")), "doc", "left_semi")
+    texts = source.join(open_.select(F.col("node").alias("doc")).distinct(), "doc", "left_semi").checkpoint()
     links, tried = None, None
     while True:
         stars = _stars(open_, percent).checkpoint()

@@ -26,6 +26,8 @@ from phenoflow.llm.words import SPACED, mix, split_words
 SHINGLE = 5
 BANDS, ROWS = 28, 5
 BINS = BANDS * ROWS
+#: Rows of ids that one task handles between rounds.
+TASK_ROWS = 20_000
 _EDGES = np.array([i * 2**64 // BINS for i in range(1, BINS)], dtype=np.uint64)
 #: Odd factors that tell a shingle's words, and a band's rows, by their place.
 _PLACES = mix(np.arange(1, BINS + 1, dtype=np.uint64)) | np.uint64(1)
@@ -127,18 +129,19 @@ def near_duplicates(docs: DataFrame, percent: int = 80, key: str = "doc_id", tex
     texts = source.join(open_.select(F.col("node").alias("doc")).distinct(), "doc", "left_semi").checkpoint()
     links, tried = None, None
     while True:
-        stars = _stars(open_, percent).checkpoint()
+        few = 1 + open_.count() // TASK_ROWS  # the tables of a round shrink, and so do their numbers of files
+        stars = _stars(open_, percent).coalesce(few).checkpoint()
         pairs = stars.filter("possible").select("a", "b").distinct()
         if tried is not None:
             pairs = pairs.join(tried, ["a", "b"], "left_anti")
-        pairs = pairs.checkpoint()
+        pairs = pairs.coalesce(few).checkpoint()
         found = _confirmed(pairs, texts, percent).checkpoint()
         tried = pairs if tried is None else tried.union(pairs)
         if found.isEmpty():
             break
         links = found if links is None else links.union(found)
         rest = stars.join(links, ["a", "b"], "left_anti").select("bucket", F.col("a").alias("node"))
-        open_ = open_.join(rest, ["bucket", "node"], "left_semi").checkpoint()
+        open_ = open_.join(rest, ["bucket", "node"], "left_semi").coalesce(few).checkpoint()
     out = signed.select(F.col("doc").alias(key), F.col("n").alias("n_shingles"), "h1", "h2")
     representatives = nodes.select("h1", "h2", "node")
     if links is not None:

@@ -22,21 +22,20 @@ from phenoflow.operators.distance import both_directions
 
 # Most edges one task reduces to a spanning forest in a filtering round.
 EDGES_PER_GROUP = 400_000
-# Highest min_samples a request may use; bounds the ranked neighbours kept.
-MAX_MIN_SAMPLES = 10
 
 
 def core_distances(distances: DataFrame, sizes: DataFrame, runs: DataFrame, keys: list[str]) -> DataFrame:
     """Per run and series: distance to its k-th nearest other series, k = min(min_samples, n - 1).
 
-    `sizes` gives n per key.  Each series keeps its MAX_MIN_SAMPLES nearest
-    others (a literal rank bound, so Spark trims partially before the
-    shuffle), then each run picks its own k-th.
+    `sizes` gives n per key.  Each series keeps as many nearest others as the
+    runs ask for at most (a literal rank bound, so Spark trims partially before
+    the shuffle), then each run picks its own k-th.
     """
+    most = runs.agg(F.max("min_samples")).first()[0] or 0
     ranked = both_directions(distances, keys).withColumn(
         "_rank", F.row_number().over(
             Window.partitionBy(*keys, "location_no").orderBy("distance", "other_no")))
-    nearest = ranked.where(F.col("_rank") <= MAX_MIN_SAMPLES)
+    nearest = ranked.where(F.col("_rank") <= most)
     wanted = runs.join(sizes, keys).withColumn(
         "_k", F.least(F.col("min_samples"), F.col("n_series") - 1))
     return nearest.join(wanted, keys).where(F.col("_rank") == F.col("_k")).select(
@@ -72,13 +71,19 @@ def _forest(pdf: pd.DataFrame) -> pd.DataFrame:
 def spanning_tree(mr: DataFrame, materialize=None, edges_per_group: int = EDGES_PER_GROUP) -> DataFrame:
     """Minimum spanning tree of each run's mutual reachability graph, ties by (mr, a, b).
 
-    Rounds continue while some run has more edges than one group holds; the
-    driver only reads per-run edge counts.  `materialize` (for example a
+    Rounds continue while some run has more edges than one group holds; a round
+    that drops no edge doubles the group size.  The driver only reads per-run
+    edge counts.  `materialize` (for example a
     checkpoint) cuts the lineage between rounds.
     """
     edges = mr.select("run_id", "a", "b", "mr")
+    before = math.inf
     while True:
         counts = edges.groupBy("run_id").agg(F.count(F.lit(1)).alias("_e")).collect()
+        total = sum(r["_e"] for r in counts)
+        if total >= before:
+            edges_per_group *= 2
+        before = total
         groups = {r["run_id"]: max(1, math.ceil(r["_e"] / edges_per_group)) for r in counts}
         if all(g == 1 for g in groups.values()):
             break

@@ -147,19 +147,6 @@ def selection_from_json(actions: DataFrame, selectable: DataFrame) -> DataFrame:
         "session_id", "seq", "location_no", "location_id")
 
 
-def id_list_report(actions: DataFrame, selectable: DataFrame) -> DataFrame:
-    """Per ids action: valid or not, listed distinct ids and how many are unknown."""
-    listed = id_list_actions(actions)
-    items = listed.select("session_id", "seq", "season",
-                          F.explode_outer(F.array_distinct("ids")).alias("location_id"))
-    known = selectable.select("season", "location_id", F.lit(True).alias("_known"))
-    per = items.join(known, ["season", "location_id"], "left").groupBy("session_id", "seq").agg(
-        F.count("location_id").alias("n_listed"),
-        F.count_if(F.col("location_id").isNotNull() & F.col("_known").isNull()).alias("n_unknown"),
-    )
-    return listed.select("session_id", "seq", "valid").join(per, ["session_id", "seq"], "left")
-
-
 def selection_edits(actions: DataFrame, selectable: DataFrame) -> DataFrame:
     """Final selected locations per session after replaying its actions in seq order.
 
@@ -218,11 +205,31 @@ def selection_export(selected: DataFrame) -> DataFrame:
     )
 
 
-def refused_exports(actions: DataFrame, selected: DataFrame) -> DataFrame:
-    """Sessions whose final selection is empty, which export refuses."""
-    return actions.select("session_id").distinct().join(
-        selected.select("session_id").distinct(), "session_id", "left_anti").withColumn(
-        "reason", F.lit("empty_selection"))
+def selection_audit(actions: DataFrame, selectable: DataFrame, selected: DataFrame) -> DataFrame:
+    """Actions that were ignored or only partly applied, and sessions whose export is refused.
+
+    One row per problem: 'unknown_action', 'bad_brush', 'invalid_ids',
+    'unknown_ids' (with how many listed elements are no selectable location)
+    and 'empty_selection' (at the session's last action).
+    """
+    brush = F.col("act").isin("paint", "erase")
+    usable = (F.col("grid_row").isNotNull() & F.col("grid_col").isNotNull()
+              & F.coalesce("radius", F.lit(DEFAULT_RADIUS)).between(1, MAX_RADIUS))
+    known = F.coalesce(F.col("act").isin("paint", "erase", "clear", "random", "ids"), F.lit(False))
+    ignored = normalized_actions(actions).select(
+        "session_id", "seq", F.when(~known, "unknown_action").when(brush & ~usable, "bad_brush").alias("problem"))
+    lists = id_list_actions(actions)
+    invalid = lists.where(~F.col("valid")).select("session_id", "seq", F.lit("invalid_ids").alias("problem"))
+    refused = actions.groupBy("session_id").agg(F.max("seq").alias("seq")).join(
+        selected.select("session_id").distinct(), "session_id", "left_anti").withColumn("problem", F.lit("empty_selection"))
+    places = selectable.select("season", "location_id", F.lit(True).alias("_found")).distinct()
+    unknown = (
+        lists.where("valid").select("session_id", "seq", "season", F.explode("ids").alias("location_id"))
+        .join(places, ["season", "location_id"], "left").where(F.col("_found").isNull())
+        .groupBy("session_id", "seq").agg(F.count(F.lit(1)).alias("n_unknown")))
+    whole = ignored.where(F.col("problem").isNotNull()).unionByName(invalid).unionByName(refused)
+    return whole.withColumn("n_unknown", F.lit(None).cast("long")).unionByName(
+        unknown.select("session_id", "seq", F.lit("unknown_ids").alias("problem"), "n_unknown"))
 
 
 def seeded_pick(keys: DataFrame, key: str, n: int, seed: int) -> DataFrame:

@@ -13,18 +13,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from phenoflow.functions.scalars import status_label
-from phenoflow.operators import density, distance, grid
+from phenoflow.operators import distance, grid
+from phenoflow.operators.ingest import load_observations
 from phenoflow.operators.requests import DISTANCE_KEY
+from phenoflow.plans.clustering import cluster_distances
 from phenoflow.plans.storage import materialize
 from phenoflow.plans.study import Study
 from phenoflow.sources import readings
+from phenoflow.sources.csv_exports import CsvExports
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+KEY_SCHEMA = "session_id long, window_size int, poly_order int"
+
+
+def _stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A stored table, empty if it was never written."""
     try:
-        return spark.read.parquet(path)
+        return spark.read.schema(schema).parquet(path)
     except AnalysisException:
-        return None
+        return spark.createDataFrame([], schema)
 
 
 def write_observations(study: Study, out_dir: str) -> None:
@@ -40,54 +47,62 @@ def write_observations(study: Study, out_dir: str) -> None:
     study.ingest.shape().write.mode("overwrite").parquet(f"{out_dir}/grid_shape")
 
 
+def store_path(study: Study) -> str:
+    """Where a study's distances are stored: in Spark's warehouse, named by the series themselves.
+
+    A later session finds the store again, and changed readings or selections
+    get a store of their own.
+    """
+    mark = study.filled.agg(F.bit_xor(F.xxhash64(*study.filled.columns))).first()[0] or 0
+    return f"{study.spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/distances-{mark % 2**64:016x}"
+
+
 def store_distances(study: Study, store_dir: str) -> DataFrame:
     """Compute and store the distances of every distance key not stored yet.
 
-    Writes the workload of the new keys first, then their distances
+    Writes the workload of the new keys first, then their distances, both
     partitioned by key (replacing only those partitions), then marks the keys
     done.  Returns the stored distances of all keys.
     """
-    spark = study.spark
-    done = _read_or_none(spark, f"{store_dir}/_keys")
-    keys = study.distance_keys.select(*DISTANCE_KEY)
-    todo = keys if done is None else keys.join(done.select(*DISTANCE_KEY), DISTANCE_KEY, "left_anti")
-    todo = materialize(todo)
-    if todo.limit(1).count() > 0:
+    done = _stored(study.spark, f"{store_dir}/_keys", KEY_SCHEMA)
+    todo = materialize(study.distance_keys.select(*DISTANCE_KEY).join(done, DISTANCE_KEY, "left_anti"))
+    if not todo.isEmpty():
         rows = study.key_rows.join(todo, DISTANCE_KEY, "left_semi").select(*DISTANCE_KEY, "location_no", "obs_date")
-        distance.dtw_workload(rows, DISTANCE_KEY).write.mode("append").parquet(f"{store_dir}/_workload")
-        filled = study.filled.join(todo, DISTANCE_KEY, "left_semi")
-        new = distance.dtw_distances(filled, DISTANCE_KEY)
-        previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        try:
-            new.write.mode("overwrite").partitionBy(*DISTANCE_KEY).parquet(f"{store_dir}/distances")
-        finally:
-            spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+        _replace_keys(distance.dtw_workload(rows, DISTANCE_KEY), f"{store_dir}/_workload")
+        if done.isEmpty():
+            new = study.key_distances  # all keys, which the study may have at hand
+        else:
+            new = distance.dtw_distances(study.filled.join(todo, DISTANCE_KEY, "left_semi"), DISTANCE_KEY)
+        _replace_keys(new, f"{store_dir}/distances")
         todo.write.mode("append").parquet(f"{store_dir}/_keys")
-    return stored_distances(spark, store_dir)
+    return stored_distances(study.spark, store_dir)
+
+
+def _replace_keys(rows: DataFrame, path: str) -> None:
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*DISTANCE_KEY).parquet(path)
 
 
 def stored_distances(spark: SparkSession, store_dir: str) -> DataFrame:
     """Distances of the keys marked done in the store."""
-    done = spark.read.parquet(f"{store_dir}/_keys")
-    data = spark.read.parquet(f"{store_dir}/distances").select(
-        F.col("session_id").cast("long"), F.col("window_size").cast("int"),
-        F.col("poly_order").cast("int"), "a", "b", "distance")
-    return data.join(done.select(*DISTANCE_KEY).distinct(), DISTANCE_KEY, "left_semi")
+    done = _stored(spark, f"{store_dir}/_keys", KEY_SCHEMA)
+    data = _stored(spark, f"{store_dir}/distances", f"a long, b long, distance double, {KEY_SCHEMA}")
+    return data.join(done.distinct(), DISTANCE_KEY, "left_semi").select(*DISTANCE_KEY, "a", "b", "distance")
 
 
 def recluster_from_store(study: Study, store_dir: str) -> DataFrame:
     """Labels of every valid run whose key is stored, computed from stored distances only."""
-    spark = study.spark
-    dist = materialize(stored_distances(spark, store_dir))
-    runs = study.runs.join(dist.select(*DISTANCE_KEY).distinct(), DISTANCE_KEY, "left_semi")
-    series = study.per_run(study.filled.select(*DISTANCE_KEY, "location_no", "location_id")).join(
-        runs.select("run_id"), "run_id", "left_semi")
-    sizes = series.select(*DISTANCE_KEY, "location_no").distinct().groupBy(*DISTANCE_KEY).agg(
-        F.count(F.lit(1)).alias("n_series"))
-    cores = density.core_distances(dist, sizes, runs, DISTANCE_KEY)
-    reach = density.mutual_reachability(dist, cores, runs, DISTANCE_KEY)
-    tree = materialize(density.spanning_tree(reach, materialize=materialize))
-    labels = density.hdbscan_labels(tree, series.select("run_id", "location_no", "location_id"), runs)
-    return labels.select("run_id", "location_no", "location_id", "cluster_id",
-                         status_label(F.col("cluster_id")).alias("status"))
+    done = _stored(study.spark, f"{store_dir}/_keys", KEY_SCHEMA).distinct()
+    runs = study.runs.join(done, DISTANCE_KEY, "left_semi")
+    series = study.filled.select(*DISTANCE_KEY, "location_no", "location_id")
+    labels = cluster_distances(stored_distances(study.spark, store_dir), series, runs, DISTANCE_KEY)
+    return labels.withColumn("status", status_label(F.col("cluster_id")))
+
+
+def load_csv_exports(spark: SparkSession, root: str, exports: str, quarantine: str) -> DataFrame:
+    """Clean observations from a folder of CSV exports; unreadable lines are written to `quarantine`.
+
+    `root` holds the manifest of the exports.
+    """
+    tables = CsvExports(spark, root, exports)
+    tables.unreadable().write.mode("overwrite").parquet(quarantine)
+    return load_observations(tables).drop("line_no")

@@ -9,18 +9,15 @@ with the largest final selection; jobs about runs cover every valid request.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from phenoflow.functions.scalars import (
     cluster_number, ids_json, location_id, megabytes_text, round_half_even, status_label, thousands,
 )
-from phenoflow.operators import distance, grid, ingest, phenology, selection, series
+from phenoflow.operators import cycles, distance, grid, ingest, phenology, selection, series
 from phenoflow.operators.requests import DISTANCE_KEY
 from phenoflow.plans import jobs
-from phenoflow.plans.storage import checkpoint_dir
 from phenoflow.plans.study import Study
 from phenoflow.sources import readings
 
@@ -33,7 +30,6 @@ PREVIEW_SEED = 42
 NEAREST_K = 5
 
 _studies: dict[tuple[int, str], Study] = {}
-_stores: dict[tuple[int, str], str | None] = {}
 
 
 def study(spark: SparkSession, root: str) -> Study:
@@ -150,6 +146,10 @@ def season_shift(spark, root):
                                series.location_peaks(_smoothed(spark, root, OTHER_SEASON)))
 
 
+def growing_cycles(spark, root):
+    return cycles.growing_cycles(study(spark, root).observations, WINDOW, ORDER)
+
+
 def smoothing_preview(spark, root):
     smoothed = _smoothed(spark, root)
     drawn = selection.seeded_pick(smoothed, "location_no", PREVIEW_SIZE, PREVIEW_SEED)
@@ -185,6 +185,11 @@ def selection_export(spark, root):
     return selection.selection_export(study(spark, root).selection)
 
 
+def selection_audit(spark, root):
+    s = study(spark, root)
+    return selection.selection_audit(s.actions, s.selectable, s.selection)
+
+
 def _session_rows(spark, root):
     s = study(spark, root)
     return s.selected_rows(s.default_session(), WINDOW, ORDER)
@@ -275,25 +280,9 @@ def spanning_tree(spark, root):
     return study(spark, root).tree
 
 
-def _store_dir(spark, root):
-    """A distance store for this data set in the shared checkpoint folder, if one is set.
-
-    Each Study gets its own store, so stored keys always belong to the data
-    read in this session.
-    """
-    key = (id(spark), root)
-    if key not in _stores:
-        folder = checkpoint_dir(spark)
-        _stores[key] = f"{folder.rstrip('/')}/distance-store-{uuid.uuid4().hex}" if folder else None
-    return _stores[key]
-
-
 def distance_store(spark, root):
     s = study(spark, root)
-    store = _store_dir(spark, root)
-    if store is None:
-        return s.key_distances.select(*DISTANCE_KEY, "a", "b", "distance")
-    return jobs.store_distances(s, store)
+    return jobs.store_distances(s, jobs.store_path(s))
 
 
 def hdbscan_labels(spark, root):
@@ -317,13 +306,15 @@ def cluster_run_batch(spark, root):
 
 def recluster_from_store(spark, root):
     s = study(spark, root)
-    store = _store_dir(spark, root)
-    if store is None:
-        return s.cluster_runs
+    store = jobs.store_path(s)
     jobs.store_distances(s, store)
     return jobs.recluster_from_store(s, store)
 
 
+def season_transitions(spark, root):
+    return study(spark, root).season_transitions((SEASON, OTHER_SEASON))
+
+
 def cluster_counts(spark, root):
     s = study(spark, root)
     per = s.labels.groupBy("run_id").agg(

@@ -16,6 +16,7 @@ from phenoflow.functions.scalars import status_label as status_text
 from phenoflow.operators import density, distance, grid, phenology, selection, series
 from phenoflow.operators.ingest import Ingest, ingest
 from phenoflow.operators.requests import DISTANCE_KEY, valid_runs, validate_run_requests
+from phenoflow.plans.clustering import cluster_rows
 from phenoflow.plans.storage import materialize
 from phenoflow.sources.tables import Tables
 
@@ -25,9 +26,9 @@ SERIES_CARRY = ["location_id", "lat", "lon", "grid_row", "grid_col"]
 class Study:
     """The whole analysis of one data set rooted at `root` (`<root>/<table>.parquet`)."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, tables: Tables | None = None):
         self.spark = spark
-        self.tables = Tables(spark, root)
+        self.tables = tables or Tables(spark, root)
 
     # ---- ingest -------------------------------------------------------
     @cached_property
@@ -97,11 +98,14 @@ class Study:
     @cached_property
     def key_rows(self) -> DataFrame:
         """Smoothed rows of each distance key's selected locations, smoothed with its window and order."""
-        chosen = self.selection.select("session_id", "location_no").join(self.distance_keys, "session_id")
+        return materialize(self.selected_series(self.distance_keys))
+
+    def selected_series(self, keys: DataFrame) -> DataFrame:
+        """Smoothed rows of the selection behind each of `keys`, in the season that the key names."""
+        chosen = self.selection.select("session_id", "location_no").join(keys, "session_id")
         obs = self.observations.join(chosen, ["season", "location_no"])
-        keys = [*DISTANCE_KEY, "season", "location_no"]
-        smoothed = series.smooth_observations(obs, "window_size", "poly_order", keys=keys, carry=SERIES_CARRY)
-        return materialize(smoothed)
+        return series.smooth_observations(
+            obs, "window_size", "poly_order", keys=[*DISTANCE_KEY, "season", "location_no"], carry=SERIES_CARRY)
 
     @cached_property
     def aligned(self) -> DataFrame:
@@ -195,3 +199,21 @@ class Study:
     def occupancy(self) -> DataFrame:
         _, cols = self.grid_shape
         return grid.occupancy_raster(self.observations, self.ingest.axes, cols)
+
+    def season_transitions(self, seasons: tuple[str, str]) -> DataFrame:
+        """Per run, how many selected locations hold each pair of labels in two seasons.
+
+        Labels of a session's own season are those of its runs; the other
+        season is clustered with the same parameters.  A location without a
+        series in a season has the label -2 there.
+        """
+        moved = self.runs.select("run_id", "session_id").join(self.selection.select("session_id", "location_no"), "session_id")
+        names = [f"cluster_{season}" for season in seasons]
+        own = self.labels.join(self.runs.select("run_id", "season"), "run_id")
+        for season, name in zip(seasons, names):
+            runs = self.runs.where(~F.col("season").eqNullSafe(F.lit(season))).withColumn("season", F.lit(season))
+            rows = self.selected_series(runs.select(*DISTANCE_KEY, "season").distinct())
+            held = own.where(F.col("season") == season).select("run_id", "location_no", "cluster_id").unionByName(
+                cluster_rows(rows, runs, DISTANCE_KEY).select("run_id", "location_no", "cluster_id"))
+            moved = moved.join(held.withColumnRenamed("cluster_id", name), ["run_id", "location_no"], "left").fillna(-2, [name])
+        return moved.groupBy("run_id", *names).agg(F.count(F.lit(1)).alias("n_locations"))

@@ -115,5 +115,20 @@ def test_id_lists(spark):
     ])
     got = selection.selection_from_json(acts, grid).collect()
     assert [(r["seq"], r["location_id"]) for r in got] == [(1, "LOC_0001")]
-    report = {r["seq"]: r["valid"] for r in selection.id_list_report(acts, grid).collect()}
-    assert report == {1: True, 2: False, 3: False, 4: False}
+    problems = selection.selection_audit(acts, grid, selection.selection_edits(acts, grid)).collect()
+    assert sorted((r["seq"], r["problem"], r["n_unknown"]) for r in problems) == [
+        (1, "unknown_ids", 3), (2, "invalid_ids", None), (3, "invalid_ids", None), (4, "invalid_ids", None)]
+
+
+def test_audit_of_brushes_words_and_empty_sessions(spark):
+    grid = _grid(spark, 5)
+    acts = _actions(spark, [
+        (1, 1, " Paint", 0, 0, 3, None, None, None),
+        (1, 2, "zoom", None, None, None, None, None, None),
+        (1, 3, "erase", 0, 0, 15, None, None, None),
+        (2, 1, "paint", None, 0, 3, None, None, None),
+        (2, 2, "clear", None, None, None, None, None, None),
+    ])
+    problems = selection.selection_audit(acts, grid, selection.selection_edits(acts, grid)).collect()
+    assert sorted((r["session_id"], r["seq"], r["problem"]) for r in problems) == [
+        (1, 2, "unknown_action"), (1, 3, "bad_brush"), (2, 1, "bad_brush"), (2, 2, "empty_selection")]

@@ -61,7 +61,7 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def site_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
     """Every web page's text without the lines that its host repeats."""
     pages = _table(spark, folder, "pages").select(
-        "page_id", F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1).alias("host"), lines.page_text("html").alias("text"))
+        "page_id", F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1).alias("host"), lines.page_text("html").alias("text")).checkpoint()  # pages are taken apart once, and read three times
     return lines.drop_boilerplate(pages)
 
 

@@ -68,16 +68,6 @@ def read_parquet(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
     return conform(spark.read.parquet(path), schema)
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read headed CSV exports as text and cast by column name.
-
-    Spark applies an explicit CSV schema by position, so the header decides the
-    names here and the cast happens afterwards.
-    """
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
-    return conform(raw, schema)
-
-
 @dataclass(frozen=True)
 class Tables:
     """The input tables of one data set, found as `<root>/<name>.parquet`."""

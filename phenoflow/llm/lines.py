@@ -7,6 +7,10 @@ for being copied.  The few boilerplate lines of a host, at most its mean number
 of lines a page divided by the ratio, then travel to the host's pages as one
 array of hashes.
 
+A host can hold a large share of all pages.  Tables with one row for each host
+are rebalanced before they are joined: both sides of the join then have their own
+shuffle, which lets Spark split the pages of a large host over many tasks.
+
 Pages without a host form a host of their own; a null text stays null; blank
 lines are kept; hosts with fewer than `min_pages` page texts are left as they are.
 """
@@ -30,20 +34,20 @@ def boilerplate(pages: DataFrame, host: str, text: str, ratio: float = RATIO, mi
     seen = pages.filter(F.col(text).isNotNull()).select(
         F.coalesce(F.col(host), F.lit("")).alias("_host"), F.xxhash64(text).alias("page"),
         F.array_distinct(_line_hashes(lines)).alias("lines"))
-    totals = seen.groupBy("_host").agg(F.count_distinct("page").alias("pages"))
+    totals = seen.groupBy("_host").agg(F.count_distinct("page").alias("pages")).filter(F.col("pages") >= min_pages)
     counts = (
         seen.select("_host", "page", F.explode("lines").alias("line")).distinct()
         .groupBy("_host", "line").agg(F.count("*").alias("found")).filter(F.col("found") > 1))
     return (
-        counts.join(totals, "_host")
-        .filter((F.col("pages") >= min_pages) & (F.col("found") > ratio * F.col("pages")))
+        counts.join(totals.hint("rebalance"), "_host")
+        .filter(F.col("found") > ratio * F.col("pages"))
         .groupBy("_host").agg(F.collect_list("line").alias("_dropped")))
 
 
 def drop_boilerplate(pages: DataFrame, host: str = "host", text: str = "text", ratio: float = RATIO, min_pages: int = MIN_PAGES) -> DataFrame:
     """The pages with boilerplate lines taken out of `text`, and `n_dropped_lines`."""
     found = boilerplate(pages, host, text, ratio, min_pages)
-    joined = pages.withColumn("_host", F.coalesce(F.col(host), F.lit(""))).join(found, "_host", "left")
+    joined = pages.withColumn("_host", F.coalesce(F.col(host), F.lit(""))).join(found.hint("rebalance"), "_host", "left")
     lines = F.split(text, "\n")
     kept = F.filter(lines, lambda x: (F.trim(x) == "") | ~F.array_contains(F.col("_dropped"), F.xxhash64(x)))
     touched = F.col("_dropped").isNotNull() & F.col(text).isNotNull()

@@ -7,7 +7,12 @@ are one node.  Nodes that agree on a band of the signature share a bucket.  In
 each bucket only a star is compared: every member with the member that shares
 most bands with others, which in a family of edited copies is the one nearest
 the original.  Members that the centre does not link form smaller stars, round
-by round, until a round finds no link.  Links are confirmed on the full sets.
+by round, until a round finds no link.
+
+A member can also be near one that the centre has taken along, and not near the
+centre itself.  So buckets that still hold several groups are swept: a member
+drawn anew in each sweep is compared with those of other groups, until a sweep
+finds no link.  All links are confirmed on the full sets.
 
 Texts without words, and null texts, are linked with nothing.  A text of fewer
 words than a shingle is one shingle.
@@ -112,6 +117,19 @@ def _stars(members: DataFrame, percent: int) -> DataFrame:
         (100 * F.least("n", "nb") >= percent * F.greatest("n", "nb")).alias("possible"))
 
 
+def _sweep(members: DataFrame, links: DataFrame, percent: int, number: int) -> DataFrame:
+    """Pairs (a, b) of a drawn member and the members of other groups, for buckets with several groups."""
+    grouped = members.select("bucket", "node", "n").join(components(links), "node", "left").withColumn("group", F.coalesce("component", "node"))
+    drawn = grouped.groupBy("bucket").agg(
+        F.max(F.struct(F.xxhash64("bucket", "node", F.lit(number)), "node", "n", "group")).alias("c"),
+        F.min("group").alias("low"), F.max("group").alias("high")).filter("low < high").select("bucket", "c.*")
+    drawn = drawn.select("bucket", F.col("node").alias("other"), F.col("n").alias("other_n"), F.col("group").alias("other_group"))
+    return (
+        grouped.join(drawn, "bucket").filter("group != other_group")
+        .filter(100 * F.least("n", "other_n") >= percent * F.greatest("n", "other_n"))
+        .select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct())
+
+
 def near_duplicates(docs: DataFrame, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document: (key, n_shingles, component_id).
 
@@ -142,6 +160,15 @@ def near_duplicates(docs: DataFrame, percent: int = 80, key: str = "doc_id", tex
         links = found if links is None else links.union(found)
         rest = stars.join(links, ["a", "b"], "left_anti").select("bucket", F.col("a").alias("node"))
         open_ = open_.join(rest, ["bucket", "node"], "left_semi").coalesce(few).checkpoint()
+    sweep = 0
+    tried = tried.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    while links is not None:
+        few = 1 + links.count() // TASK_ROWS
+        pairs = _sweep(members, links, percent, sweep).join(tried, ["a", "b"], "left_anti").checkpoint()
+        found = _confirmed(pairs, texts, percent).coalesce(few).checkpoint()
+        if found.isEmpty():
+            break
+        links, tried, sweep = links.union(found), tried.union(pairs), sweep + 1
     out = signed.select(F.col("doc").alias(key), F.col("n").alias("n_shingles"), "h1", "h2")
     representatives = nodes.select("h1", "h2", "node")
     if links is not None:

@@ -79,6 +79,16 @@ def test_near_duplicates_match_all_pairs(docs, none, texts):
     assert near_duplicates.keep_first(docs, 85).count() == len(set(group))
 
 
+def test_near_duplicates_follow_a_chain_of_edits(spark):
+    rng = random.Random(5)
+    words, rows = _sentence(rng, 80).split(), []
+    for i in range(40):  # each differs from the one before in one word, and the last from the first in forty
+        rows.append((i, " ".join(words)))
+        words[2 * i] = f"edit{i}"
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 85)
+    assert {r["component_id"] for r in found.collect()} == {0}
+
+
 def test_matches_cover_the_words_of_all_windows(spark, docs, texts):
     word = re.compile("[^\\x00-\\x2F\\x3A-\\x60\\x7B-\\x7F]+")
     split = lambda t: word.findall((t or "").encode().lower().decode())

@@ -174,33 +174,12 @@ def cluster_labels(nodes, a, b, w, min_cluster_size: int, epsilon: float) -> dic
                 stack.extend(children[c])
     chosen = {c for c, keep in selected.items() if keep}
 
-    if epsilon != 0.0 and chosen:
-        def birth_distance(c):
-            return 1.0 / birth[c] if birth[c] > 0 else np.inf
-
-        def upwards(c):
-            while True:
-                p = parent_of[c]
-                if p == 0:
-                    return c
-                if birth_distance(p) > epsilon:
-                    return p
-                c = p
-
-        final, done = set(), set()
-        for c in sorted(chosen):
-            if birth_distance(c) < epsilon:
-                if c not in done:
-                    up = upwards(c)
-                    final.add(up)
-                    stack = list(children[up])
-                    while stack:
-                        d = stack.pop()
-                        done.add(d)
-                        stack.extend(children[d])
-            else:
-                final.add(c)
-        chosen = final
+    # Clusters are numbered from the root down, so one pass gives each its lowest
+    # ancestor born above epsilon, or else the root's child on its path.
+    wide = {}
+    for cid, above in parent_of.items():
+        wide[cid] = above if above and birth[above] * epsilon < 1 else wide.get(above, cid)
+    chosen = {wide[c] if birth[c] * epsilon > 1 else c for c in chosen}
 
     def label(point):
         c = point_exit[point][0]

@@ -8,13 +8,15 @@ numbers within the class, so workers fill sequences independently.  The last,
 part-filled sequence of every class goes, first-fit by falling length, into
 shared ones; that is a bounded number of pieces whatever the size of the corpus.
 
+Every piece carries its tokens, as little-endian 32-bit ids.  Places are worked
+out without them, so that the ids are shuffled only once.
+
 A null text is an empty one and gives the end token alone.
 """
 
 from __future__ import annotations
 
 import re
-import zlib
 from array import array
 
 import pandas as pd
@@ -67,7 +69,7 @@ def _first_fit(capacity: int):
             ids.append(first)
             offsets.append(capacity - room[first])
             room[first] -= length
-        return pieces.drop(columns="_one").assign(sequence_id=ids, offset=offsets)
+        return pieces[["piece"]].assign(sequence_id=ids, offset=offsets)
 
     return pack
 
@@ -113,7 +115,7 @@ class WordCoder:
 
 
 def tokenise(docs: DataFrame, tokenizer_json: str, key: str, text: str, capacity: int = CAPACITY) -> DataFrame:
-    """One row per piece: (doc, start, length, ids_crc32, doc_tokens, k)."""
+    """One row per piece: (doc, start, length, ids, doc_tokens, k)."""
     sent = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
     end = END_TOKEN.to_bytes(4, "little")
 
@@ -125,24 +127,23 @@ def tokenise(docs: DataFrame, tokenizer_json: str, key: str, text: str, capacity
                 for doc, ids in zip(part.column(0).to_pylist(), coder.texts([x.as_py() or "" for x in part.column(1)])):
                     ids += end
                     n = len(ids) // 4
-                    rows += [(doc, a, size, zlib.crc32(ids[4 * a: 4 * (a + size)]), n, k) for a, size, k in cut(n, capacity)]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["doc", "start", "length", "ids_crc32", "doc_tokens", "k"])
+                    rows += [(doc, a, size, ids[4 * a: 4 * (a + size)], n, k) for a, size, k in cut(n, capacity)]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["doc", "start", "length", "ids", "doc_tokens", "k"])
 
     kind = docs.schema[key].dataType.simpleString()
-    return docs.select(key, text).mapInArrow(encode, f"doc {kind}, start long, length long, ids_crc32 long, doc_tokens long, k long")
+    return docs.select(key, text).mapInArrow(encode, f"doc {kind}, start long, length long, ids binary, doc_tokens long, k long")
 
 
 def pack(docs: DataFrame, tokenizer_json: str, key: str = "doc_id", text: str = "text", capacity: int = CAPACITY) -> DataFrame:
-    """One row per piece, with its document, place there, sequence and place in the sequence."""
-    pieces = tokenise(docs, tokenizer_json, key, text, capacity).checkpoint()
-    numbered = number_within(pieces, "k", ["doc", "start"], pieces.count(), "place").checkpoint()
+    """One row per piece, with its document, place there, tokens, sequence and place in the sequence."""
+    pieces = tokenise(docs, tokenizer_json, key, text, capacity).withColumn("piece", F.monotonically_increasing_id()).checkpoint()
+    numbered = number_within(pieces.select("piece", "doc", "start", "length", "k"), "k", ["doc", "start"], pieces.count(), "place").checkpoint()
     in_full = F.col("place") < F.col("place_of") - F.col("place_of") % F.col("k")
     place = Window.partitionBy("k", "sequence").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
     full = numbered.filter(in_full).withColumn("sequence", F.floor(F.col("place") / F.col("k"))).select(
-        "doc", "start", "length", "ids_crc32", "doc_tokens",
-        (F.shiftleft("k", 44) + F.col("sequence")).alias("sequence_id"),
+        "piece", (F.shiftleft("k", 44) + F.col("sequence")).alias("sequence_id"),
         F.coalesce(F.sum("length").over(place), F.lit(0)).alias("offset"))
-    rest = numbered.filter(~in_full).select("doc", "start", "length", "ids_crc32", "doc_tokens")
-    schema = ", ".join(f"{c.name} {c.dataType.simpleString()}" for c in rest.schema) + ", sequence_id long, offset long"
-    shared = rest.withColumn("_one", F.lit(0)).groupBy("_one").applyInPandas(_first_fit(capacity), schema)
-    return full.union(shared).withColumnRenamed("doc", key)
+    rest = numbered.filter(~in_full).select("piece", "doc", "start", "length")
+    shared = rest.withColumn("_one", F.lit(0)).groupBy("_one").applyInPandas(_first_fit(capacity), "piece long, sequence_id long, offset long")
+    return pieces.join(full.union(shared), "piece").select(
+        F.col("doc").alias(key), "start", "length", "ids", "doc_tokens", "sequence_id", "offset")

@@ -148,12 +148,12 @@ def test_shards_are_even_and_keep_equal_texts_together(docs, none, texts):
     assert sharding.assign_shards(none, 4).count() == 0
 
 
-def test_packed_pieces_give_back_every_token(docs, none, texts):
+def test_packed_pieces_give_back_every_token(spark, docs, none, texts, tmp_path):
     from tokenizers import Tokenizer
 
     content = queries.tokenizer_json()
     tokenizer = Tokenizer.from_str(content)
-    pieces, sequences = collections.defaultdict(list), collections.defaultdict(list)
+    pieces, sequences, sums = collections.defaultdict(list), collections.defaultdict(list), {}
     for r in packing.pack(docs, content).collect():
         pieces[r["doc_id"]].append(r)
         sequences[r["sequence_id"]].append((r["offset"], r["length"]))
@@ -161,7 +161,8 @@ def test_packed_pieces_give_back_every_token(docs, none, texts):
         ids, at = tokenizer.encode(text or "", add_special_tokens=False).ids + [1], 0
         for r in sorted(pieces[i], key=lambda r: r["start"]):
             part = ids[at: at + r["length"]]
-            assert (r["start"], r["doc_tokens"], r["ids_crc32"]) == (at, len(ids), zlib.crc32(array("I", part).tobytes()))
+            assert (r["start"], r["doc_tokens"], r["ids"]) == (at, len(ids), array("I", part).tobytes())
+            sums[i, at] = zlib.crc32(r["ids"])
             at += r["length"]
         assert at == len(ids)
     for placed in sequences.values():
@@ -171,6 +172,8 @@ def test_packed_pieces_give_back_every_token(docs, none, texts):
             end += length
         assert end <= 2048
     assert packing.pack(none, content).count() == 0
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    assert {(r["doc_id"], r["start"]): r["ids_crc32"] for r in queries.packed_sequences(spark, str(tmp_path)).collect()} == sums
 
 
 def test_rules_match_plain_counts(spark, docs, texts):

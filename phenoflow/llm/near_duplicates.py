@@ -6,13 +6,14 @@ fixed random order (optimal densification).  Documents with equal shingle sets
 are one node.  Nodes that agree on a band of the signature share a bucket.  In
 each bucket only a star is compared: every member with the member that shares
 most bands with others, which in a family of edited copies is the one nearest
-the original.  Members that the centre does not link form smaller stars, round
-by round, until a round finds no link.
+the original.  Members that the centre does not link form smaller stars, for a few
+rounds.  Stars only save comparisons: what they leave open is settled next.
 
 A member can also be near one that the centre has taken along, and not near the
-centre itself.  So buckets that still hold several groups are swept: a member
-drawn anew in each sweep is compared with those of other groups, until a sweep
-finds no link.  All links are confirmed on the full sets.
+centre itself.  So the members of buckets that still hold several groups are
+joined on their rarest shingles: two sets that are similar enough always share
+one of those.  Every such pair from different groups is compared.  All links are
+confirmed on the full sets.
 
 Texts without words, and null texts, are linked with nothing.  A text of fewer
 words than a shingle is one shingle.
@@ -31,8 +32,12 @@ from phenoflow.llm.words import SPACED, mix, split_words
 SHINGLE = 5
 BANDS, ROWS = 28, 5
 BINS = BANDS * ROWS
+#: Rounds of stars before the groups that are left are joined.
+ROUNDS = 4
 #: Rows of ids that one task handles between rounds.
 TASK_ROWS = 20_000
+#: Shingles are counted by slots, to tell rare ones; any order of shingles gives the same links.
+SLOTS = 1 << 20
 _EDGES = np.array([i * 2**64 // BINS for i in range(1, BINS)], dtype=np.uint64)
 #: Odd factors that tell a shingle's words, and a band's rows, by their place.
 _PLACES = mix(np.arange(1, BINS + 1, dtype=np.uint64)) | np.uint64(1)
@@ -117,15 +122,59 @@ def _stars(members: DataFrame, percent: int) -> DataFrame:
         (100 * F.least("n", "nb") >= percent * F.greatest("n", "nb")).alias("possible"))
 
 
-def _sweep(members: DataFrame, links: DataFrame, percent: int, number: int) -> DataFrame:
-    """Pairs (a, b) of a drawn member and the members of other groups, for buckets with several groups."""
-    grouped = members.select("bucket", "node", "n").join(components(links), "node", "left").withColumn("group", F.coalesce("component", "node"))
-    drawn = grouped.groupBy("bucket").agg(
-        F.max(F.struct(F.xxhash64("bucket", "node", F.lit(number)), "node", "n", "group")).alias("c"),
-        F.min("group").alias("low"), F.max("group").alias("high")).filter("low < high").select("bucket", "c.*")
-    drawn = drawn.select("bucket", F.col("node").alias("other"), F.col("n").alias("other_n"), F.col("group").alias("other_group"))
+def _slots(shingles: np.ndarray) -> np.ndarray:
+    return (shingles % np.uint64(SLOTS)).astype(np.int64)
+
+
+def _count_slots(batches):
+    counts = np.zeros(SLOTS, np.int64)
+    for batch in batches:
+        for at in range(0, batch.num_rows, 2000):
+            for s in shingle_sets(batch.column(0).slice(at, 2000)):
+                counts[_slots(s)] += 1
+    slots = np.flatnonzero(counts)
+    yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(counts[slots])], ["slot", "n"])
+
+
+def _rarest(texts: DataFrame, percent: int) -> DataFrame:
+    """Each text's rarest shingles, so many that similar sets share one: (node, shingle)."""
+    counted = texts.select("text").mapInArrow(_count_slots, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()  # SLOTS rows at most
+    common = np.zeros(SLOTS, np.int64)
+    common[counted["slot"].to_numpy(np.int64)] = counted["n"].to_numpy(np.int64)
+    sent = texts.sparkSession.sparkContext.broadcast(common)
+
+    def pick(batches):
+        for batch in batches:
+            for at in range(0, batch.num_rows, 500):
+                part = batch.slice(at, 500)
+                picked = []
+                for s in shingle_sets(part.column(1)):
+                    least = -(-percent * len(s) // 100)  # shingles that a similar set shares at least
+                    picked.append(s[np.lexsort((s, sent.value[_slots(s)]))[: len(s) - least + 1]].view(np.int64))
+                nodes = np.repeat(part.column(0).to_numpy(), [len(x) for x in picked])
+                yield pa.RecordBatch.from_arrays([pa.array(nodes), pa.array(np.concatenate(picked))], ["node", "shingle"])
+
+    return texts.select("doc", "text").mapInArrow(pick, "node long, shingle long")
+
+
+def _between_groups(members: DataFrame, links: DataFrame | None, texts: DataFrame, percent: int) -> DataFrame:
+    """All pairs (a, b) that can be similar, from different groups, among members of buckets with several groups."""
+    grouped = members.select("bucket", "node", "n")
+    if links is None:
+        grouped = grouped.withColumn("group", F.col("node"))
+    else:
+        grouped = grouped.join(components(links), "node", "left").withColumn("group", F.coalesce("component", "node"))
+    several = grouped.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high")).filter("low < high")
+    open_ = grouped.join(several, "bucket", "left_semi").select("node", "n", "group").distinct().checkpoint()
+    held = texts.join(open_.select(F.col("node").alias("doc")), "doc", "left_semi")
+    keys = _rarest(held, percent).join(open_, "node").checkpoint()
+    # the largest group of a shingle is only joined with the others, never with itself
+    largest = keys.groupBy("shingle", "group").count().groupBy("shingle").agg(
+        F.max(F.struct("count", "group")).alias("most"), F.count("*").alias("groups")).filter("groups > 1").select("shingle", F.col("most.group").alias("largest"))
+    shared = keys.join(largest, "shingle")
+    others = shared.filter("group != largest").select("shingle", F.col("node").alias("other"), F.col("n").alias("other_n"), F.col("group").alias("other_group"))
     return (
-        grouped.join(drawn, "bucket").filter("group != other_group")
+        shared.join(others, "shingle").filter("group != other_group")
         .filter(100 * F.least("n", "other_n") >= percent * F.greatest("n", "other_n"))
         .select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct())
 
@@ -146,7 +195,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80, key: str = "doc_id", tex
     open_ = members.select("bucket", "node", "n").join(shared, "node").checkpoint()
     texts = source.join(open_.select(F.col("node").alias("doc")).distinct(), "doc", "left_semi").checkpoint()
     links, tried = None, None
-    while True:
+    for _ in range(ROUNDS):
         few = 1 + open_.count() // TASK_ROWS  # the tables of a round shrink, and so do their numbers of files
         stars = _stars(open_, percent).coalesce(few).checkpoint()
         pairs = stars.filter("possible").select("a", "b").distinct()
@@ -160,15 +209,11 @@ def near_duplicates(docs: DataFrame, percent: int = 80, key: str = "doc_id", tex
         links = found if links is None else links.union(found)
         rest = stars.join(links, ["a", "b"], "left_anti").select("bucket", F.col("a").alias("node"))
         open_ = open_.join(rest, ["bucket", "node"], "left_semi").coalesce(few).checkpoint()
-    sweep = 0
     tried = tried.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    while links is not None:
-        few = 1 + links.count() // TASK_ROWS
-        pairs = _sweep(members, links, percent, sweep).join(tried, ["a", "b"], "left_anti").checkpoint()
-        found = _confirmed(pairs, texts, percent).coalesce(few).checkpoint()
-        if found.isEmpty():
-            break
-        links, tried, sweep = links.union(found), tried.union(pairs), sweep + 1
+    pairs = _between_groups(members, links, texts, percent).join(tried, ["a", "b"], "left_anti")
+    found = _confirmed(pairs, texts, percent).checkpoint()
+    if not found.isEmpty():
+        links = found if links is None else links.union(found)
     out = signed.select(F.col("doc").alias(key), F.col("n").alias("n_shingles"), "h1", "h2")
     representatives = nodes.select("h1", "h2", "node")
     if links is not None:

@@ -89,6 +89,26 @@ def test_near_duplicates_follow_a_chain_of_edits(spark):
     assert {r["component_id"] for r in found.collect()} == {0}
 
 
+def test_no_member_of_a_large_family_is_lost(spark):
+    rng = random.Random(0)
+    words, rows = [f"w{i}" for i in range(200)], []
+    for i in range(400):  # edited copies of a text that is not in the table
+        copy = list(words)
+        for at in rng.sample(range(200), rng.choice([1, 2, 2, 3, 3, 4])):
+            copy[at] = f"e{rng.random()}"
+        rows.append((i, " ".join(copy)))
+    sets = near_duplicates.shingle_sets(pa.array([t for _, t in rows]))
+    seen = np.unique(np.concatenate(sets))
+    held = np.array([np.isin(seen, s, assume_unique=True) for s in sets], np.float32)
+    both, sizes = held @ held.T, held.sum(axis=1)
+    near = 100 * both >= 85 * (sizes[:, None] + sizes - both)
+    group = np.arange(len(rows))
+    while (lower := np.where(near, group, len(rows)).min(axis=1)).tolist() != group.tolist():
+        group = lower
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 85).collect()
+    assert {r["doc_id"]: r["component_id"] for r in found} == dict(enumerate(group.tolist()))
+
+
 def test_matches_cover_the_words_of_all_windows(spark, docs, texts):
     word = re.compile("[^\\x00-\\x2F\\x3A-\\x60\\x7B-\\x7F]+")
     split = lambda t: word.findall((t or "").encode().lower().decode())

@@ -1,9 +1,9 @@
 """Drops lines that a site repeats on many of its pages.
 
-Within a host, the number of different page texts that contain a line is
-divided by the number of different page texts of the host; lines above a ratio
-are boilerplate.  Exact copies of a page count once, so a page is never emptied
-for being copied.  The few boilerplate lines of a host, at most its mean number
+Within a host, the number of different pages that contain a line is divided by
+the number of different pages of the host; lines above a ratio are boilerplate.
+Copies of a page, edited ones included, count as one page, so a page is never
+emptied for being copied.  The few boilerplate lines of a host, at most its mean number
 of lines a page divided by the ratio, then travel to the host's pages as one
 array of hashes.
 
@@ -20,6 +20,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from phenoflow.llm.near_duplicates import near_duplicates
+
 RATIO = 0.05
 MIN_PAGES = 20
 
@@ -30,13 +32,15 @@ def _line_hashes(lines: Column) -> Column:
 
 def boilerplate(pages: DataFrame, host: str, text: str, ratio: float = RATIO, min_pages: int = MIN_PAGES) -> DataFrame:
     """Per host, the hashes of the lines found on more than `ratio` of its pages: (host, dropped)."""
-    lines = F.filter(F.split(text, "\n"), lambda x: F.trim(x) != "")
-    seen = pages.filter(F.col(text).isNotNull()).select(
-        F.coalesce(F.col(host), F.lit("")).alias("_host"), F.xxhash64(text).alias("page"),
-        F.array_distinct(_line_hashes(lines)).alias("lines"))
-    totals = seen.groupBy("_host").agg(F.count_distinct("page").alias("pages")).filter(F.col("pages") >= min_pages)
+    lines = F.filter(F.split("text", "\n"), lambda x: F.trim(x) != "")
+    filled = pages.filter(F.col(text).isNotNull()).select(F.coalesce(F.col(host), F.lit("")).alias("_host"), F.xxhash64(text).alias("page"), F.col(text).alias("text"))
+    texts = filled.select("page", "text").dropDuplicates(["page"]).checkpoint()
+    copies = near_duplicates(texts, key="page").select("page", F.col("component_id").alias("family")).checkpoint()
+    families = filled.select("_host", "page").distinct().join(copies, "page")
+    totals = families.groupBy("_host").agg(F.count_distinct("family").alias("pages")).filter(F.col("pages") >= min_pages)
+    found = texts.select("page", F.explode(F.array_distinct(_line_hashes(lines))).alias("line"))
     counts = (
-        seen.select("_host", "page", F.explode("lines").alias("line")).distinct()
+        found.join(families, "page").select("_host", "family", "line").distinct()
         .groupBy("_host", "line").agg(F.count("*").alias("found")).filter(F.col("found") > 1))
     return (
         counts.join(totals.hint("rebalance"), "_host")

@@ -220,6 +220,19 @@ def test_lines_common_on_a_site_are_dropped(spark):
     assert out[101] == ("menu\nnews 1", 0) and out[201] == ("copied page\nof a site", 0) and out[999] == (None, 0)
 
 
+def test_edited_copies_of_a_page_keep_their_lines(spark):
+    rng = random.Random(6)
+    article, rows = [_sentence(rng, 12) for _ in range(20)], []
+    for i in range(20):
+        copy = list(article)
+        copy[i] += f" edit{i}"
+        rows.append((i, "a", "\n".join(copy)))
+    rows += [(100 + i, "a", f"menu\n{_sentence(rng, 30)}") for i in range(25)]
+    out = {r["page"]: r["text"] for r in lines.drop_boilerplate(spark.createDataFrame(rows, "page long, host string, text string")).collect()}
+    assert all(out[i] == text for i, _, text in rows[:20])
+    assert all("menu" not in out[i] for i, _, _ in rows[20:])
+
+
 def test_smoothed_probabilities_sum_to_one():
     counts = np.random.default_rng(0).poisson(0.3, (20, 20, 20))
     assert np.allclose((10.0 ** quality.kneser_ney(counts)).sum(axis=2), 1, atol=1e-4)

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from phenoflow.llm import decontamination, language, language_model, lines, near_duplicates, packing, pii, quality, rules, sharding
+from phenoflow.llm import decontamination, fingerprints, language, language_model, lines, near_duplicates, packing, pii, quality, rules, sharding
 
 N_SHARDS = 40
 
@@ -103,3 +103,8 @@ def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return judged.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         base_failed.alias("base_failed"), (~base_failed & (F.size("failed") == 0)).alias("kept"), "failed")
+
+
+def fingerprint_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's fingerprint, and its group of documents that differ from it in a few bits."""
+    return fingerprints.fingerprint_groups(_table(spark, folder, "documents"))

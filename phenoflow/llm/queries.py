@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from phenoflow.llm import decontamination, fingerprints, language, language_model, lines, near_duplicates, packing, pii, quality, rules, sharding
+from phenoflow.llm import decontamination, fingerprints, language, language_model, lines, near_duplicates, packing, pii, quality, repetitions, rules, sharding
 
 N_SHARDS = 40
 
@@ -108,3 +108,15 @@ def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def fingerprint_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's fingerprint, and its group of documents that differ from it in a few bits."""
     return fingerprints.fingerprint_groups(_table(spark, folder, "documents"))
+
+
+def repeated_phrases(docs: DataFrame) -> DataFrame:
+    """Every document's runs of repeated words, the one repeated most often, and digests of all of them."""
+    found = repetitions.collapse_runs(docs)
+    oftener = lambda a, b: a["length"] * b["period"] > b["length"] * a["period"]
+    most = F.reduce("runs", F.get("runs", F.lit(0)), lambda best, run: F.when(oftener(run, best), run).otherwise(best))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"].cast("string"), r["length"].cast("string"), r["period"].cast("string")), F.lit("\n")))
+    return found.withColumn("most", most).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "most.start", "most.length", "most.period",
+        F.expr("1000 * most.length div most.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from phenoflow.llm import decontamination, fingerprints, language, language_model, lines, near_duplicates, packing, pii, quality, repetitions, rules, sharding
+from phenoflow.llm import decontamination, fingerprints, hard_negatives, language, language_model, lines, near_duplicates, packing, pii, quality, repetitions, rules, sharding
 
 N_SHARDS = 40
 
@@ -120,3 +120,8 @@ def repeated_phrases(docs: DataFrame) -> DataFrame:
         "doc_id", F.size("runs").cast("long").alias("n_runs"), "most.start", "most.length", "most.period",
         F.expr("1000 * most.length div most.period").alias("exponent_milli"),
         F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def hard_negatives_of_anchors(vectors: DataFrame) -> DataFrame:
+    """For every fiftieth row and each of its positives, the rows of other labels that score nearly as high."""
+    return hard_negatives.mine_negatives(vectors, F.col("vec_id") % 50 == 0)

@@ -17,10 +17,13 @@ from phenoflow.operators import distance, grid
 from phenoflow.operators.ingest import load_observations
 from phenoflow.operators.requests import DISTANCE_KEY
 from phenoflow.plans.clustering import cluster_distances
+from phenoflow.plans.observation_table import ObservationTable, received_files
 from phenoflow.plans.storage import materialize
 from phenoflow.plans.study import Study
 from phenoflow.sources import readings
 from phenoflow.sources.csv_exports import CsvExports
+from phenoflow.sources.published import PublishedTables, shared_folder
+from phenoflow.sources.tables import Tables
 
 
 KEY_SCHEMA = "session_id long, window_size int, poly_order int"
@@ -106,3 +109,18 @@ def load_csv_exports(spark: SparkSession, root: str, exports: str, quarantine: s
     tables = CsvExports(spark, root, exports)
     tables.unreadable().write.mode("overwrite").parquet(quarantine)
     return load_observations(tables).drop("line_no")
+
+
+def merge_observations(spark: SparkSession, root: str, since=None, until=None) -> DataFrame:
+    """Observations of all files that arrived until a time, the later ones merged into a stored table.
+
+    Files that arrived by `since` (by default, half of them) are loaded first; the
+    others arrive as one batch.
+    """
+    tables = Tables(spark, root)
+    table = ObservationTable(PublishedTables(spark, shared_folder(spark, "observations")))
+    received = received_files(tables, until=until)
+    first = received_files(tables, until=since) if since is not None else received[: len(received) // 2]
+    table.merge(tables, first)
+    table.merge(tables, [i for i in received if i not in first])
+    return table.observations()

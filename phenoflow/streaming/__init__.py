@@ -1 +1 @@
-"""Structured Streaming versions of the ingest and selection jobs."""
+"""Jobs that keep stored tables current while files or actions arrive."""

@@ -127,3 +127,18 @@ def hdbscan_labels(tree: DataFrame, series: DataFrame, runs: DataFrame) -> DataF
     return series.join(labelled, ["run_id", "location_no"], "left").select(
         "run_id", "location_no", "location_id",
         F.coalesce(F.col("cluster_id"), F.lit(-1)).cast("int").alias("cluster_id"))
+
+
+_SWEEP_SCHEMA = "run_id long, min_cluster_size int, epsilon double, n_clusters long, n_noise long"
+
+
+def sweep_settings(tree: DataFrame, cluster_sizes: list[int], epsilons: list[float]) -> DataFrame:
+    """Clusters and noise of each run under every pair of settings, from its spanning tree alone."""
+    def count(pdf: pd.DataFrame) -> pd.DataFrame:
+        nodes = pd.unique(pd.concat([pdf["a"], pdf["b"]]))
+        found = hdbscan.sweep_counts(nodes, pdf["a"].to_numpy(), pdf["b"].to_numpy(), pdf["mr"].to_numpy(), cluster_sizes, epsilons)
+        counts = pd.DataFrame(found, columns=["min_cluster_size", "epsilon", "n_clusters", "n_noise"])
+        counts.insert(0, "run_id", pdf["run_id"].iloc[0])
+        return counts
+
+    return tree.groupBy("run_id").applyInPandas(count, _SWEEP_SCHEMA)

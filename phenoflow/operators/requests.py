@@ -32,7 +32,7 @@ def validate_run_requests(runs: DataFrame, actions: DataFrame) -> DataFrame:
     p = F.coalesce(F.col("poly_order"), F.lit(DEFAULT_ORDER))
     mcs = F.coalesce(F.col("min_cluster_size"), F.lit(DEFAULT_MIN_CLUSTER_SIZE))
     ms = F.coalesce(F.col("min_samples"), F.lit(DEFAULT_MIN_SAMPLES))
-    eps = F.coalesce(F.when(~F.isnan("epsilon"), F.col("epsilon")), F.lit(DEFAULT_EPSILON))
+    eps = F.coalesce(F.col("epsilon"), F.lit(DEFAULT_EPSILON))
     filled = runs.dropDuplicates(["run_id"]).select(
         "run_id", "session_id",
         w.cast("int").alias("window_size"), p.cast("int").alias("poly_order"),
@@ -72,7 +72,7 @@ WITH r AS (
          CAST(coalesce(poly_order, 2) AS INTEGER) AS poly_order,
          CAST(coalesce(min_cluster_size, 3) AS INTEGER) AS min_cluster_size,
          CAST(coalesce(min_samples, 2) AS INTEGER) AS min_samples,
-         CASE WHEN epsilon IS NULL OR isnan(epsilon) THEN 0.05 ELSE epsilon END AS epsilon
+         coalesce(epsilon, 0.05) AS epsilon
   FROM cluster_runs),
 v AS (
   SELECT r.*,

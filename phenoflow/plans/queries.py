@@ -311,6 +311,14 @@ def recluster_from_store(spark, root):
     return jobs.recluster_from_store(s, store)
 
 
+def density_sweep(spark, root):
+    return study(spark, root).density_sweep()
+
+
+def classify_season(spark, root):
+    return study(spark, root).classify_season()
+
+
 def season_transitions(spark, root):
     return study(spark, root).season_transitions((SEASON, OTHER_SEASON))
 

@@ -9,13 +9,16 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from phenoflow.functions import savgol
 from phenoflow.functions.scalars import status_label as status_text
-from phenoflow.operators import density, distance, grid, phenology, selection, series
+from phenoflow.operators import classification, density, distance, grid, phenology, selection, series
 from phenoflow.operators.ingest import Ingest, ingest
-from phenoflow.operators.requests import DISTANCE_KEY, valid_runs, validate_run_requests
+from phenoflow.operators.requests import (
+    DISTANCE_KEY, EPSILON_RANGE, MIN_CLUSTER_SIZE_RANGE, MIN_SAMPLES_RANGE, valid_runs, validate_run_requests,
+)
 from phenoflow.plans.clustering import cluster_rows
 from phenoflow.plans.storage import materialize
 from phenoflow.sources.tables import Tables
@@ -217,3 +220,41 @@ class Study:
                 cluster_rows(rows, runs, DISTANCE_KEY).select("run_id", "location_no", "cluster_id"))
             moved = moved.join(held.withColumnRenamed("cluster_id", name), ["run_id", "location_no"], "left").fillna(-2, [name])
         return moved.groupBy("run_id", *names).agg(F.count(F.lit(1)).alias("n_locations"))
+
+    def density_sweep(self) -> DataFrame:
+        """Clusters and noise of every stored selection under each setting that requests may choose.
+
+        A selection's distances are measured once and give one spanning tree for
+        each `min_samples`, which answers all cluster sizes and epsilons.
+        """
+        sizes = list(range(MIN_CLUSTER_SIZE_RANGE[0], MIN_CLUSTER_SIZE_RANGE[1] + 1))
+        epsilons = [k / 100 for k in range(round(100 * EPSILON_RANGE[1]) + 1)]
+        keys = self.distance_keys.select(*DISTANCE_KEY).distinct()
+        number = F.row_number().over(Window.orderBy(*DISTANCE_KEY))  # one row for each selection that was asked for
+        trees = materialize(keys.withColumn("_key", number).withColumn(
+            "min_samples", F.explode(F.sequence(*map(F.lit, MIN_SAMPLES_RANGE)))).withColumn(
+            "run_id", (F.col("_key") * 100 + F.col("min_samples")).cast("long")).drop("_key"))
+        cores = density.core_distances(self.key_distances, self.key_sizes, trees, DISTANCE_KEY)
+        reach = density.mutual_reachability(self.key_distances, cores, trees, DISTANCE_KEY)
+        tree = materialize(density.spanning_tree(reach, materialize=materialize))
+        counts = density.sweep_settings(tree, sizes, epsilons)
+        settings = trees.withColumn("min_cluster_size", F.explode(F.array(*map(F.lit, sizes)))).withColumn(
+            "epsilon", F.explode(F.array(*map(F.lit, epsilons))))
+        n_series = F.coalesce(F.col("n_series"), F.lit(0)).cast("long")
+        return settings.join(counts, ["run_id", "min_cluster_size", "epsilon"], "left").join(self.key_sizes, DISTANCE_KEY, "left").select(
+            *DISTANCE_KEY, "min_cluster_size", "min_samples", "epsilon", n_series.alias("n_series"),
+            F.coalesce("n_clusters", F.lit(0)).cast("long").alias("n_clusters"), F.coalesce("n_noise", n_series).alias("n_noise"))
+
+    def classify_season(self) -> DataFrame:
+        """Every location of each run's season with the cluster whose mean curve is nearest to its own."""
+        keys = ["season", "window_size", "poly_order"]
+        curves = materialize(classification.cluster_curves(self.profile).join(self.runs.select("run_id", *keys), "run_id"))
+        observed = self.observations.join(curves.select(*keys).distinct(), "season")
+        arrays = series.series_arrays(series.daily_rows(observed, [*keys, "location_no"]), [*keys, "location_no"])
+        curve = F.filter("smooth", lambda v: v.isNotNull()).cast("array<double>")
+        smooth = materialize(savgol.smooth_arrays(arrays, "window_size", "poly_order").select(
+            *keys, "location_no", curve.alias("curve")).filter(F.size("curve") > 0))
+        nearest = classification.classify_series(smooth, curves, keys)
+        own = self.statuses.select("run_id", "location_no", "location_id", "grid_row", "grid_col", F.col("cluster_id").alias("run_label"))
+        return nearest.join(own, ["run_id", "location_no"]).select(
+            "run_id", "location_no", "location_id", "grid_row", "grid_col", "run_label", "cluster_id", "distance")

@@ -20,6 +20,7 @@ from phenoflow.operators.requests import DISTANCE_KEY
 from phenoflow.plans import jobs
 from phenoflow.plans.study import Study
 from phenoflow.sources import readings
+from phenoflow.sources.published import PublishedTables
 
 SEASON = "2023"
 OTHER_SEASON = "2024"
@@ -75,7 +76,7 @@ def grid_index(spark, root):
 
 
 def load_observations(spark, root):
-    return study(spark, root).observations
+    return jobs.write_observations(study(spark, root), jobs.new_store(spark, "observations"))
 
 
 def filter_season(spark, root):
@@ -122,7 +123,7 @@ def savgol_smooth(spark, root):
 
 
 def smooth_season(spark, root):
-    return _smoothed(spark, root)
+    return jobs.write_smoothed(study(spark, root), jobs.new_store(spark, "smoothed"), SEASON, WINDOW, ORDER)
 
 
 def smoothed_summary(spark, root):
@@ -280,9 +281,13 @@ def spanning_tree(spark, root):
     return study(spark, root).tree
 
 
+def _distances(spark: SparkSession) -> PublishedTables:
+    """Stored distances, in Spark's warehouse, where later sessions find them again."""
+    return PublishedTables(spark, f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/series_distances")
+
+
 def distance_store(spark, root):
-    s = study(spark, root)
-    return jobs.store_distances(s, jobs.store_path(s))
+    return jobs.store_distances(study(spark, root), _distances(spark))
 
 
 def hdbscan_labels(spark, root):
@@ -296,19 +301,21 @@ def cluster_series(spark, root):
         "run_id", "location_no", "location_id", "series", "cluster_id")
 
 
-def cluster_run(spark, root):
-    return study(spark, root).cluster_runs
+def cluster_run(spark, root, run_id: int | None = None):
+    """Labels of one request's series, or of those of all valid requests; a rejected request has none."""
+    s = study(spark, root)
+    return (s if run_id is None else s.of_runs([run_id])).cluster_runs
 
 
-def cluster_run_batch(spark, root):
-    return study(spark, root).cluster_runs
+def cluster_run_batch(spark, root, out: str | None = None):
+    """Labels of all valid runs; `out` is the folder of an earlier batch that was stopped."""
+    return jobs.run_batch(study(spark, root), PublishedTables(spark, out) if out else jobs.new_store(spark, "runs"))
 
 
 def recluster_from_store(spark, root):
     s = study(spark, root)
-    store = jobs.store_path(s)
-    jobs.store_distances(s, store)
-    return jobs.recluster_from_store(s, store)
+    jobs.store_distances(s, _distances(spark))
+    return jobs.recluster_from_store(s, _distances(spark))
 
 
 def density_sweep(spark, root):
@@ -371,8 +378,12 @@ def phenology_metrics(spark, root):
     return phenology.phenology_metrics(s.profile, s.clustered)
 
 
-def phenology_report(spark, root):
-    return phenology_metrics(spark, root).orderBy("run_id", "cluster_id")
+def phenology_report(spark, root, run_id: int | None = None, out: str | None = None):
+    """Write the tables of one run, or of all valid ones, and return the phenology table as stored."""
+    s = study(spark, root)
+    store = PublishedTables(spark, out) if out else jobs.new_store(spark, "reports")
+    jobs.write_reports(s if run_id is None else s.of_runs([run_id]), store)
+    return jobs.read_reports(store, "phenology", None if run_id is None else [run_id]).orderBy("run_id", "cluster_id")
 
 
 def profile_bands(spark, root):

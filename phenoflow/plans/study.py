@@ -33,6 +33,14 @@ class Study:
         self.spark = spark
         self.tables = tables or Tables(spark, root)
 
+    def of_runs(self, run_ids: list[int]) -> Study:
+        """The same study for some of its valid runs; nothing is measured for the others."""
+        part = Study(self.spark, self.tables.root, self.tables)
+        for stage in ("ingest", "observations", "grid_shape", "actions", "selectable", "selection", "requests"):
+            part.__dict__[stage] = getattr(self, stage)
+        part.__dict__["runs"] = materialize(self.runs.filter(F.col("run_id").isin(run_ids)))
+        return part
+
     # ---- ingest -------------------------------------------------------
     @cached_property
     def ingest(self) -> Ingest:
@@ -178,7 +186,7 @@ class Study:
 
     @cached_property
     def profile(self) -> DataFrame:
-        return phenology.cluster_profile(self.clustered)
+        return materialize(phenology.cluster_profile(self.clustered))
 
     def season_smoothed_per_run(self) -> DataFrame:
         """Every location of each run's season, smoothed with the run's parameters."""

@@ -5,10 +5,13 @@ import os
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from phenoflow.functions import dtw, hdbscan
 from phenoflow.operators.requests import DISTANCE_KEY
+from phenoflow.plans import jobs
 from phenoflow.plans.study import Study
+from phenoflow.sources.published import PublishedTables
 
 
 @pytest.fixture(scope="module")
@@ -65,13 +68,54 @@ def test_labels_match_single_task_version(study):
 
 
 def test_store_reuse_and_relabel(study, tmp_path):
-    from phenoflow.plans import jobs
-
-    store = str(tmp_path / "store")
+    store = PublishedTables(study.spark, str(tmp_path))
     first = jobs.store_distances(study, store)
+    published = store.publications().count()
     again = jobs.store_distances(study, store)
     assert first.count() == again.count() == study.key_distances.count()
-    assert study.spark.read.parquet(f"{store}/_keys").count() == study.distance_keys.count()
+    assert store.publications().count() == published  # nothing was computed or written again
+    assert len(store.parts("distances")) == len(store.parts("workload")) == study.distance_keys.count()
     relabelled = sorted(tuple(r) for r in jobs.recluster_from_store(study, store).collect())
     direct = sorted(tuple(r) for r in study.cluster_runs.collect())
     assert relabelled == direct
+
+
+def test_a_changed_selection_keeps_the_other_distances(study, tmp_path):
+    store = PublishedTables(study.spark, str(tmp_path))
+    jobs.store_distances(study, store)
+    before = store.parts("distances")
+    session = study.filled.first()["session_id"]
+    changed = Study(study.spark, study.tables.root)
+    changed.__dict__.update({k: v for k, v in study.__dict__.items() if k in ("selection", "observations", "runs", "key_rows")})
+    dropped = study.filled.filter(F.col("session_id") == session).agg(F.min("location_no")).first()[0]
+    changed.__dict__["filled"] = study.filled.filter((F.col("session_id") != session) | (F.col("location_no") != dropped))
+    jobs.store_distances(changed, store)
+    new = set(store.parts("distances")) - set(before)
+    assert new and all(part.startswith(f"{session}-") for part in new)
+
+
+def test_a_stopped_batch_leaves_no_run_out_and_writes_none_twice(study, tmp_path, monkeypatch):
+    store, write, calls = PublishedTables(study.spark, str(tmp_path)), jobs.write_reports, []
+
+    def write_once(part, to):
+        if calls:
+            raise RuntimeError("stopped for the test")
+        calls.append(part)
+        write(part, to)
+
+    monkeypatch.setattr(jobs, "write_reports", write_once)
+    with pytest.raises(RuntimeError):
+        jobs.run_batch(study, store, runs_at_once=1)
+    monkeypatch.setattr(jobs, "write_reports", write)
+    done = store.parts("labels")
+    assert 0 < len(done) < study.runs.count()
+    labels = jobs.run_batch(study, store, runs_at_once=1)
+    rows = lambda df: sorted(map(str, df.collect()))
+    assert rows(labels) == rows(study.cluster_runs.select(*labels.columns))
+    assert done.items() <= store.parts("labels").items()  # finished runs stay as they were written
+    assert store.publications().filter("name = 'labels'").count() == study.runs.count()
+    assert rows(jobs.read_reports(store, "cluster_profile")) == rows(study.profile.select(*jobs.read_reports(store, "cluster_profile").columns))
+    rejected = store.read("rejected", jobs.REJECTED)
+    assert rows(rejected) == rows(study.requests.filter("not valid").select(*rejected.columns))
+    for name in jobs.REPORTS:
+        assert set(store.parts(name)) == {str(r["run_id"]) for r in study.runs.collect()}

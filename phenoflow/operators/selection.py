@@ -117,13 +117,19 @@ def select_random(actions: DataFrame, selectable: DataFrame) -> DataFrame:
 
 
 def _payload_ids(payload):
+    """Whether a payload is a JSON array with an element, and its elements as text.
+
+    Spark's parser stops at the end of the first value, so the payload is parsed
+    inside of an array that ends with a mark.  Text that breaks off, goes on after
+    the array or closes the outer one leaves the mark out of place.
+    """
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
     text = F.regexp_replace(payload, r"^\s+|\s+$", "")
-    parsed = F.from_json(text, "array<string>", {"allowSingleQuotes": "false"})
-    # the parser stops at the end of the array, so text after it shows as a second bracket outside of strings
-    bare = F.regexp_replace(text, r'"(?:[^"\\]|\\.)*"', "")
-    looks_like_array = bare.rlike(r"^\[[^\[\]]*\]$")
-    valid = F.coalesce(looks_like_array & parsed.isNotNull() & (F.size(parsed) >= 1), F.lit(False))
-    return valid, parsed
+    mark = F.md5(text)  # no text holds its own digest
+    whole = F.from_json(F.concat(F.lit("["), text, F.lit(',"'), mark, F.lit('"]')), "array<string>", strict)
+    complete = (F.size(whole) == 2) & (F.get(whole, F.lit(1)) == mark) & text.startswith("[")
+    parsed = F.from_json(text, "array<string>", strict)
+    return F.coalesce(complete & (F.size(parsed) >= 1), F.lit(False)), parsed
 
 
 def id_list_actions(actions: DataFrame) -> DataFrame:

@@ -34,11 +34,17 @@ class Study:
         self.tables = tables or Tables(spark, root)
 
     def of_runs(self, run_ids: list[int]) -> Study:
-        """The same study for some of its valid runs; nothing is measured for the others."""
+        """The same study for some of its valid runs; nothing is measured for the others.
+
+        What the study has measured already is taken along.
+        """
         part = Study(self.spark, self.tables.root, self.tables)
         for stage in ("ingest", "observations", "grid_shape", "actions", "selectable", "selection", "requests"):
             part.__dict__[stage] = getattr(self, stage)
         part.__dict__["runs"] = materialize(self.runs.filter(F.col("run_id").isin(run_ids)))
+        for stage in ("key_rows", "aligned", "filled", "key_distances"):
+            if stage in self.__dict__:
+                part.__dict__[stage] = getattr(self, stage).join(part.distance_keys.select(*DISTANCE_KEY), DISTANCE_KEY, "left_semi")
         return part
 
     # ---- ingest -------------------------------------------------------

@@ -1,18 +1,20 @@
 """Drops lines that a site repeats on many of its pages.
 
 Within a host, the number of different pages that contain a line is divided by
-the number of different pages of the host; lines above a ratio are boilerplate.
-Copies of a page, edited ones included, count as one page, so a page is never
-emptied for being copied.  The few boilerplate lines of a host, at most its mean number
-of lines a page divided by the ratio, then travel to the host's pages as one
-array of hashes.
+the number of different pages of the host; lines above a ratio are boilerplate, if
+at least `LEAST_PAGES` pages hold them.  Equal pages count once.  A page that would
+lose most of its text is left as it is: its lines are common because edited copies
+of the page are, and not because they are boilerplate.  The few boilerplate lines of
+a host, at most its mean number of lines a page divided by the ratio, then travel to
+the host's pages as one array of hashes.
 
 A host can hold a large share of all pages.  Tables with one row for each host
 are rebalanced before they are joined: both sides of the join then have their own
 shuffle, which lets Spark split the pages of a large host over many tasks.
 
 Pages without a host form a host of their own; a null text stays null; blank
-lines are kept; hosts with fewer than `min_pages` page texts are left as they are.
+lines are kept.  Repeated rows count once and are all cleaned.  A column named
+`n_dropped_lines` is replaced; others are kept as they are.
 """
 
 from __future__ import annotations
@@ -20,46 +22,46 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from phenoflow.llm.near_duplicates import near_duplicates
-
 RATIO = 0.05
-MIN_PAGES = 20
+LEAST_PAGES = 6
+#: A page keeps all its lines if it would lose more than this share of its text.
+MOST_DROPPED = 0.8
 
 
 def _line_hashes(lines: Column) -> Column:
     return F.transform(lines, lambda x: F.xxhash64(x))
 
 
-def boilerplate(pages: DataFrame, host: str, text: str, ratio: float = RATIO, min_pages: int = MIN_PAGES) -> DataFrame:
+def boilerplate(pages: DataFrame, host: str, text: str, ratio: float = RATIO, least_pages: int = LEAST_PAGES) -> DataFrame:
     """Per host, the hashes of the lines found on more than `ratio` of its pages: (host, dropped)."""
-    lines = F.filter(F.split("text", "\n"), lambda x: F.trim(x) != "")
-    filled = pages.filter(F.col(text).isNotNull()).select(F.coalesce(F.col(host), F.lit("")).alias("_host"), F.xxhash64(text).alias("page"), F.col(text).alias("text"))
-    texts = filled.select("page", "text").dropDuplicates(["page"]).checkpoint()
-    copies = near_duplicates(texts, key="page").select("page", F.col("component_id").alias("family")).checkpoint()
-    families = filled.select("_host", "page").distinct().join(copies, "page")
-    totals = families.groupBy("_host").agg(F.count_distinct("family").alias("pages")).filter(F.col("pages") >= min_pages)
-    found = texts.select("page", F.explode(F.array_distinct(_line_hashes(lines))).alias("line"))
-    counts = (
-        found.join(families, "page").select("_host", "family", "line").distinct()
-        .groupBy("_host", "line").agg(F.count("*").alias("found")).filter(F.col("found") > 1))
+    lines = F.filter(F.split(text, "\n"), lambda x: F.trim(x) != "")
+    texts = pages.filter(F.col(text).isNotNull()).select(
+        F.coalesce(F.col(host), F.lit("")).alias("_host"), F.xxhash64(text).alias("page"),
+        F.array_distinct(_line_hashes(lines)).alias("lines")).dropDuplicates(["_host", "page"])
+    totals = texts.groupBy("_host").agg(F.count("*").alias("pages"))
+    counts = texts.select("_host", F.explode("lines").alias("line")).groupBy("_host", "line").agg(
+        F.count("*").alias("found")).filter(F.col("found") >= least_pages)
     return (
         counts.join(totals.hint("rebalance"), "_host")
         .filter(F.col("found") > ratio * F.col("pages"))
         .groupBy("_host").agg(F.collect_list("line").alias("_dropped")))
 
 
-def drop_boilerplate(pages: DataFrame, host: str = "host", text: str = "text", ratio: float = RATIO, min_pages: int = MIN_PAGES) -> DataFrame:
+def drop_boilerplate(pages: DataFrame, host: str = "host", text: str = "text", ratio: float = RATIO, least_pages: int = LEAST_PAGES,
+                     most_dropped: float = MOST_DROPPED) -> DataFrame:
     """The pages with boilerplate lines taken out of `text`, and `n_dropped_lines`."""
-    found = boilerplate(pages, host, text, ratio, min_pages)
+    found = boilerplate(pages, host, text, ratio, least_pages)
     joined = pages.withColumn("_host", F.coalesce(F.col(host), F.lit(""))).join(found.hint("rebalance"), "_host", "left")
     lines = F.split(text, "\n")
     kept = F.filter(lines, lambda x: (F.trim(x) == "") | ~F.array_contains(F.col("_dropped"), F.xxhash64(x)))
+    left = F.array_join("_kept", "\n")
     touched = F.col("_dropped").isNotNull() & F.col(text).isNotNull()
+    cleaned = F.col("_kept").isNotNull() & (F.length(left) >= (1 - most_dropped) * F.length(text))
     return (
         joined.withColumn("_kept", F.when(touched, kept))
-        .withColumn("n_dropped_lines", F.when(touched, F.size(lines) - F.size("_kept")).otherwise(0).cast("long"))
-        .withColumn(text, F.when(F.col("n_dropped_lines") > 0, F.array_join("_kept", "\n")).otherwise(F.col(text)))
-        .select(*pages.columns, "n_dropped_lines"))
+        .withColumn("n_dropped_lines", F.when(cleaned, F.size(lines) - F.size("_kept")).otherwise(0).cast("long"))
+        .withColumn(text, F.when(F.col("n_dropped_lines") > 0, left).otherwise(F.col(text)))
+        .select(*[c for c in pages.columns if c != "n_dropped_lines"], "n_dropped_lines"))
 
 
 def page_text(html: str) -> Column:

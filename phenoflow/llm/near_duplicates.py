@@ -102,15 +102,15 @@ def _confirm(percent: int):
                 for a, b in zip(shingle_sets(part.column(2)), shingle_sets(part.column(3))):
                     both = len(np.intersect1d(a, b, assume_unique=True))
                     keep.append(bool(both) and 100 * both >= percent * (len(a) + len(b) - both))
-                yield pa.RecordBatch.from_arrays([part.column(0), part.column(1)], ["a", "b"]).filter(pa.array(keep, pa.bool_()))
+                yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), pa.array(keep, pa.bool_())], ["a", "b", "near"])
 
     return confirm
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) of document ids whose shingle sets are similar enough."""
+    """Pairs (a, b) of document ids, and whether their shingle sets are similar enough."""
     left, right = texts.select(F.col("doc").alias("a"), F.col("text").alias("ta")), texts.select(F.col("doc").alias("b"), F.col("text").alias("tb"))
-    return pairs.join(left, "a").join(right, "b").select("a", "b", "ta", "tb").mapInArrow(_confirm(percent), "a long, b long")
+    return pairs.join(left, "a").join(right, "b").select("a", "b", "ta", "tb").mapInArrow(_confirm(percent), "a long, b long, near boolean")
 
 
 def _stars(members: DataFrame, percent: int) -> DataFrame:
@@ -157,13 +157,13 @@ def _rarest(texts: DataFrame, percent: int) -> DataFrame:
     return texts.select("doc", "text").mapInArrow(pick, "node long, shingle long")
 
 
-def _between_groups(members: DataFrame, links: DataFrame | None, texts: DataFrame, percent: int) -> DataFrame:
+def _between_groups(members: DataFrame, groups: DataFrame | None, texts: DataFrame, percent: int) -> DataFrame:
     """All pairs (a, b) that can be similar, from different groups, among members of buckets with several groups."""
     grouped = members.select("bucket", "node", "n")
-    if links is None:
+    if groups is None:
         grouped = grouped.withColumn("group", F.col("node"))
     else:
-        grouped = grouped.join(components(links), "node", "left").withColumn("group", F.coalesce("component", "node"))
+        grouped = grouped.join(groups, "node", "left").withColumn("group", F.coalesce("component", "node"))
     several = grouped.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high")).filter("low < high")
     open_ = grouped.join(several, "bucket", "left_semi").select("node", "n", "group").distinct().checkpoint()
     held = texts.join(open_.select(F.col("node").alias("doc")), "doc", "left_semi")
@@ -194,33 +194,46 @@ def near_duplicates(docs: DataFrame, percent: int = 80, key: str = "doc_id", tex
     shared = members.groupBy("node").agg(F.sum("size").alias("shared"))
     open_ = members.select("bucket", "node", "n").join(shared, "node").checkpoint()
     texts = source.join(open_.select(F.col("node").alias("doc")).distinct(), "doc", "left_semi").checkpoint()
-    links, tried = None, None
+    few = 1 + open_.count() // TASK_ROWS  # the tables of a round are small, and so are their numbers of files
+    tried = None
     for _ in range(ROUNDS):
-        few = 1 + open_.count() // TASK_ROWS  # the tables of a round shrink, and so do their numbers of files
         stars = _stars(open_, percent).coalesce(few).checkpoint()
         pairs = stars.filter("possible").select("a", "b").distinct()
         if tried is not None:
             pairs = pairs.join(tried, ["a", "b"], "left_anti")
-        pairs = pairs.coalesce(few).checkpoint()
-        found = _confirmed(pairs, texts, percent).checkpoint()
-        tried = pairs if tried is None else tried.union(pairs)
-        if found.isEmpty():
+        found = _confirmed(pairs, texts, percent).coalesce(few).checkpoint()
+        tried = found if tried is None else tried.union(found)
+        if found.filter("near").isEmpty():
             break
-        links = found if links is None else links.union(found)
-        rest = stars.join(links, ["a", "b"], "left_anti").select("bucket", F.col("a").alias("node"))
+        rest = stars.join(tried.filter("near"), ["a", "b"], "left_anti").select("bucket", F.col("a").alias("node"))
         open_ = open_.join(rest, ["bucket", "node"], "left_semi").coalesce(few).checkpoint()
-    tried = tried.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    pairs = _between_groups(members, links, texts, percent).join(tried, ["a", "b"], "left_anti")
-    found = _confirmed(pairs, texts, percent).checkpoint()
-    if not found.isEmpty():
-        links = found if links is None else links.union(found)
+    links = tried.filter("near").select("a", "b")
+    groups = None if links.isEmpty() else components(links)
+    known = tried.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    pairs = _between_groups(members, groups, texts, percent).join(known, ["a", "b"], "left_anti")
+    late = _confirmed(pairs, texts, percent).filter("near").checkpoint()
+    if not late.isEmpty():
+        groups = _merge_groups(groups, late)
     out = signed.select(F.col("doc").alias(key), F.col("n").alias("n_shingles"), "h1", "h2")
     representatives = nodes.select("h1", "h2", "node")
-    if links is not None:
-        representatives = representatives.join(components(links), "node", "left").select("h1", "h2", F.coalesce("component", "node").alias("node"))
+    if groups is not None:
+        representatives = representatives.join(groups, "node", "left").select("h1", "h2", F.coalesce("component", "node").alias("node"))
     return out.join(representatives, ["h1", "h2"], "left").select(key, "n_shingles", F.coalesce("node", key).alias("component_id"))
 
 
+def _merge_groups(groups: DataFrame | None, links: DataFrame) -> DataFrame:
+    """Groups (node, component) after further links between their members, of which there are few."""
+    if groups is None:
+        return components(links)
+    group = lambda end: groups.select(F.col("node").alias(end), F.col("component").alias(f"group_{end}"))
+    between = links.join(group("a"), "a", "left").join(group("b"), "b", "left").select(
+        F.coalesce("group_a", "a").alias("a"), F.coalesce("group_b", "b").alias("b")).filter("a != b")
+    merged = components(between).withColumnRenamed("component", "above")
+    alone = merged.select("node", F.col("node").alias("component")).join(groups, "node", "left_anti")
+    return groups.union(alone).join(merged.withColumnRenamed("node", "component"), "component", "left").select(
+        "node", F.coalesce("above", "component").alias("component"))
+
+
 def keep_first(docs: DataFrame, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The documents without all but the first of each group of near duplicates."""
     later = near_duplicates(docs, percent, key, text).filter(F.col(key) != F.col("component_id")).select(F.col(key).alias("_later"))

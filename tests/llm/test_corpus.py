@@ -217,6 +217,9 @@ def test_lines_common_on_a_site_are_dropped(spark):
     pages = spark.createDataFrame(rows, "page long, host string, text string")
     out = {r["page"]: (r["text"], r["n_dropped_lines"]) for r in lines.drop_boilerplate(pages).collect()}
     assert out[3] == ("story 3\n", 2)
+    small = spark.createDataFrame([(i, None, f"menu\n{_sentence(random.Random(i), 9)}", 7) for i in range(8)], "page long, host string, text string, n_dropped_lines int")
+    assert all(r["n_dropped_lines"] == 1 and "menu" not in r["text"] for r in lines.drop_boilerplate(small).collect())
+    assert lines.drop_boilerplate(pages.limit(0)).count() == 0
     assert out[101] == ("menu\nnews 1", 0) and out[201] == ("copied page\nof a site", 0) and out[999] == (None, 0)
 
 

@@ -138,9 +138,9 @@ def _count_slots(batches):
 
 def _rarest(texts: DataFrame, percent: int) -> DataFrame:
     """Each text's rarest shingles, so many that similar sets share one: (node, shingle)."""
-    counted = texts.select("text").mapInArrow(_count_slots, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toPandas()  # SLOTS rows at most
+    counted = texts.select("text").mapInArrow(_count_slots, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()  # SLOTS rows at most, as plain numbers
     common = np.zeros(SLOTS, np.int64)
-    common[counted["slot"].to_numpy(np.int64)] = counted["n"].to_numpy(np.int64)
+    common[counted["slot"].to_numpy()] = counted["n"].to_numpy()
     sent = texts.sparkSession.sparkContext.broadcast(common)
 
     def pick(batches):

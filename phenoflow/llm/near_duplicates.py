@@ -10,10 +10,11 @@ the original.  Members that the centre does not link form smaller stars, for a f
 rounds.  Stars only save comparisons: what they leave open is settled next.
 
 A member can also be near one that the centre has taken along, and not near the
-centre itself.  So the members of buckets that still hold several groups are
-joined on their rarest shingles: two sets that are similar enough always share
-one of those.  Every such pair from different groups is compared.  All links are
-confirmed on the full sets.
+centre itself.  So the members of buckets that still hold several groups are put
+into families that share rare shingles: two sets that are similar enough always
+share one of their rarest.  A family's members outside of its largest group are
+compared with all others, in blocks, and only links that join groups are kept.  All
+links are confirmed on the full sets.
 
 Texts without words, and null texts, are linked with nothing.  A text of fewer
 words than a shingle is one shingle.
@@ -36,6 +37,8 @@ BINS = BANDS * ROWS
 ROUNDS = 4
 #: Rows of ids that one task handles between rounds.
 TASK_ROWS = 20_000
+#: Documents of a family that one task compares with as many others.
+FAMILY_BLOCK = 1000
 #: Shingles are counted by slots, to tell rare ones; any order of shingles gives the same links.
 SLOTS = 1 << 20
 _EDGES = np.array([i * 2**64 // BINS for i in range(1, BINS)], dtype=np.uint64)
@@ -157,26 +160,86 @@ def _rarest(texts: DataFrame, percent: int) -> DataFrame:
     return texts.select("doc", "text").mapInArrow(pick, "node long, shingle long")
 
 
+def _compare_groups(percent: int):
+    """Reads the rows that meet in a task, sorted by meeting, and yields links that join groups of documents."""
+
+    def links_of(rows: pa.Table):
+        asks, group = rows["asks"].to_numpy(), rows["group"].to_numpy()
+        nodes, sets = rows["node"].to_numpy(), shingle_sets(rows["text"].combine_chunks())
+        others = np.flatnonzero(~asks)
+        a, b = [], []
+        if len(others) and asks.any():
+            sizes = np.array([len(s) for s in sets])
+            seen, tokens = np.unique(np.concatenate([sets[i] for i in others]), return_inverse=True)
+            starts = np.cumsum(sizes[others]) - sizes[others]
+            joined = {g: g for g in np.unique(group).tolist()}
+
+            def top(g):
+                while joined[g] != g:
+                    g = joined[g]
+                return g
+
+            for i in np.flatnonzero(asks):
+                at = np.minimum(np.searchsorted(seen, sets[i]), len(seen) - 1)
+                held = np.zeros(len(seen), bool)
+                held[at[seen[at] == sets[i]]] = True
+                both = np.add.reduceat(held[tokens].astype(np.int64), starts)
+                near = others[100 * both >= percent * (sizes[i] + sizes[others] - both)]
+                for j, g in zip(near, group[near].tolist()):
+                    if top(g) != top(int(group[i])):
+                        joined[top(g)] = top(int(group[i]))
+                        a.append(nodes[i])
+                        b.append(nodes[j])
+        return pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in (a, b)], ["a", "b"])
+
+    def compare(batches):
+        held = None
+        for batch in batches:
+            rows = pa.Table.from_batches([batch])
+            rows = rows if held is None else pa.concat_tables([held, rows])
+            meeting = np.stack([rows[c].to_numpy() for c in ("family", "asked", "part")])
+            ends = np.flatnonzero((meeting[:, 1:] != meeting[:, :-1]).any(axis=0)) + 1
+            for low, high in zip(np.concatenate([[0], ends[:-1]]).astype(int), ends):
+                yield links_of(rows.slice(low, high - low))
+            held = rows.slice(ends[-1]) if len(ends) else rows
+        if held is not None and len(held):
+            yield links_of(held)
+
+    return compare
+
+
 def _between_groups(members: DataFrame, groups: DataFrame | None, texts: DataFrame, percent: int) -> DataFrame:
-    """All pairs (a, b) that can be similar, from different groups, among members of buckets with several groups."""
+    """Links (a, b) that join groups of documents among members of buckets with several groups.
+
+    Documents that share a rare shingle belong to a family.  Those outside of the
+    family's largest group are compared with all others of the family, in blocks:
+    a text goes to a task once for each block, not for each pair, and only links
+    that join two groups come back.
+    """
     grouped = members.select("bucket", "node", "n")
     if groups is None:
         grouped = grouped.withColumn("group", F.col("node"))
     else:
         grouped = grouped.join(groups, "node", "left").withColumn("group", F.coalesce("component", "node"))
     several = grouped.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high")).filter("low < high")
-    open_ = grouped.join(several, "bucket", "left_semi").select("node", "n", "group").distinct().checkpoint()
+    open_ = grouped.join(several, "bucket", "left_semi").select("node", "group").distinct().checkpoint()
     held = texts.join(open_.select(F.col("node").alias("doc")), "doc", "left_semi")
     keys = _rarest(held, percent).join(open_, "node").checkpoint()
-    # the largest group of a shingle is only joined with the others, never with itself
-    largest = keys.groupBy("shingle", "group").count().groupBy("shingle").agg(
-        F.max(F.struct("count", "group")).alias("most"), F.count("*").alias("groups")).filter("groups > 1").select("shingle", F.col("most.group").alias("largest"))
-    shared = keys.join(largest, "shingle")
-    others = shared.filter("group != largest").select("shingle", F.col("node").alias("other"), F.col("n").alias("other_n"), F.col("group").alias("other_group"))
-    return (
-        shared.join(others, "shingle").filter("group != other_group")
-        .filter(100 * F.least("n", "other_n") >= percent * F.greatest("n", "other_n"))
-        .select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct())
+    heads = keys.groupBy("shingle").agg(F.min("node").alias("b"), F.min("group").alias("low"), F.max("group").alias("high")).filter("low < high")
+    touching = keys.join(heads, "shingle").select(F.col("node").alias("a"), "b").distinct().checkpoint()
+    families = components(touching).select("node", F.col("component").alias("family")).join(open_, "node").checkpoint()
+    sizes = families.groupBy("family", "group").count().groupBy("family").agg(
+        F.max(F.struct("count", "group")).alias("most"), F.sum("count").alias("all")).filter(F.col("most.count") < F.col("all"))
+    blocks = lambda n: F.ceil(n / FAMILY_BLOCK).cast("int")
+    plan = sizes.select("family", F.col("most.group").alias("largest"), blocks(F.col("all") - F.col("most.count")).alias("asked_of"), blocks(F.col("all")).alias("parts"))
+    placed = families.join(plan, "family").withColumn("at", F.xxhash64("node"))
+    every = lambda n: F.explode(F.sequence(F.lit(0), n - 1))
+    asking = placed.filter("group != largest").select(
+        "family", F.pmod("at", "asked_of").cast("int").alias("asked"), every(F.col("parts")).alias("part"), "node", "group", F.lit(True).alias("asks"))
+    others = placed.select("family", every(F.col("asked_of")).alias("asked"), F.pmod("at", "parts").cast("int").alias("part"), "node", "group", F.lit(False).alias("asks"))
+    meeting = ["family", "asked", "part"]
+    rows = asking.union(others).join(texts.withColumnRenamed("doc", "node"), "node").select(*meeting, "node", "group", "asks", "text")
+    return rows.repartition(*meeting).sortWithinPartitions(*meeting).mapInArrow(_compare_groups(percent), "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -209,9 +272,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80, key: str = "doc_id", tex
         open_ = open_.join(rest, ["bucket", "node"], "left_semi").coalesce(few).checkpoint()
     links = tried.filter("near").select("a", "b")
     groups = None if links.isEmpty() else components(links)
-    known = tried.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    pairs = _between_groups(members, groups, texts, percent).join(known, ["a", "b"], "left_anti")
-    late = _confirmed(pairs, texts, percent).filter("near").checkpoint()
+    late = _between_groups(members, groups, texts, percent).checkpoint()
     if not late.isEmpty():
         groups = _merge_groups(groups, late)
     out = signed.select(F.col("doc").alias(key), F.col("n").alias("n_shingles"), "h1", "h2")

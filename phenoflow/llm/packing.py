@@ -8,23 +8,28 @@ numbers within the class, so workers fill sequences independently.  The last,
 part-filled sequence of every class goes, first-fit by falling length, into
 shared ones; that is a bounded number of pieces whatever the size of the corpus.
 
-Every piece carries its tokens, as little-endian 32-bit ids.  Places are worked
-out without them, so that the ids are shuffled only once.
+Every piece carries its tokens, as little-endian 32-bit ids, and their checksum.
+Ids are stored and shuffled at two bytes each, and only if they are asked for:
+places are worked out without them.
 
 A null text is an empty one and gives the end token alone.
 """
 
 from __future__ import annotations
 
+import json
 import re
-from array import array
+import zlib
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from phenoflow.llm.numbering import number_within
+from phenoflow.llm.words import slices
 
 CAPACITY = 2048
 END_TOKEN = 1
@@ -33,8 +38,17 @@ WASTE = 0.02
 #: Words whose tokens a task remembers.
 REMEMBERED = 300_000
 
+#: Text encoded at once.
+SLICE_BYTES = 1 << 22
+
+#: How the tokenizer tells words, digits and signs apart, and marks the last token of a word.
+_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_WORD_END = "</w>"
 #: Letters, then punctuation: the tokenizer treats the two apart, so each is encoded once for many words.
-_PARTS = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
+_LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
+_MARKS = r"!-&(-/:-@\[-`{-~"
+_LETTER_CHARACTERS = "".join(c for c in map(chr, range(0x100)) if re.match(f"[{_LETTERS}]", c))
+_MARK_CHARACTERS = "".join(c for c in map(chr, range(0x80)) if re.match(f"[{_MARKS}]", c))
 
 
 def cut(tokens: int, capacity: int = CAPACITY) -> list[tuple[int, int, int]]:
@@ -74,64 +88,108 @@ def _first_fit(capacity: int):
     return pack
 
 
+def check_rules(tokenizer_json: str) -> None:
+    """Refuse a tokenizer whose words can't be encoded one by one, in lower case.
+
+    `WordCoder` relies on texts being put in lower case and cut at white space, on
+    letters and punctuation being told apart, and on tokens that mark a word's end.
+    """
+    rules = json.loads(tokenizer_json)
+    steps = lambda name, kind: (rules.get(name) or {}).get(kind) or [rules.get(name) or {}]
+    lower = [s.get("type") for s in steps("normalizer", "normalizers")]
+    cuts = [(s.get("type"), s.get("behavior"), s.get("invert"), (s.get("pattern") or {}).get("Regex")) for s in steps("pre_tokenizer", "pretokenizers")]
+    fits = (lower == ["NFC", "Replace", "Lowercase"] and cuts == [("Split", "Removed", True, _WORDS), ("ByteLevel", None, None, None)]
+            and rules["model"].get("type") == "BPE" and rules["model"].get("end_of_word_suffix") == _WORD_END
+            and len(rules["model"]["vocab"]) + len(rules["added_tokens"]) <= 1 << 16)
+    if not fits:
+        raise ValueError("the tokenizer must lower-case texts, part letters from punctuation, mark word ends and have at most 65,536 tokens")
+
+
 class WordCoder:
-    """Encodes words with a tokenizer that works within words, remembering what it has seen.
+    """Encodes texts by their different words, remembering the tokens of those it has seen.
 
-    Tokens are kept as little-endian 32-bit ids.
+    Words are found and told apart by Arrow.  Letters and the punctuation after them
+    are encoded apart, so that few of them are new.
     """
 
     def __init__(self, tokenizer_json: str):
         from tokenizers import Tokenizer, pre_tokenizers
 
-        self.tokenizer, self.known = Tokenizer.from_str(tokenizer_json), {"": b""}
-        spelled = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
-        self.spelling = {c: spelled.pre_tokenize_str(chr(c))[0][0] for c in range(0xDF, 0x100)}
-
-    def texts(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text."""
-        split = [t.replace("\n", " ").split(" ") for t in texts]
-        known = self.known
-        if len(known) > REMEMBERED:
-            known.clear()
-            known[""] = b""
-        for word in {w for words in split for w in words if w not in known}:
-            parts = _PARTS.fullmatch(word)
-            known[word] = self._letters(parts[1].lower()) + self._other(parts[2]) if parts else self._encode(word)
-        return [b"".join([known[w] for w in words]) for words in split]
-
-    def _letters(self, word: str) -> bytes:
-        if word not in self.known:
-            plain = word if word.isascii() else word.translate(self.spelling)
-            self.known[word] = array("I", [t.id for t in self.tokenizer.model.tokenize(plain)]).tobytes()
-        return self.known[word]
-
-    def _other(self, word: str) -> bytes:
-        if word not in self.known:
-            self.known[word] = self._encode(word)
-        return self.known[word]
-
-    def _encode(self, word: str) -> bytes:
-        return array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+        self.tokenizer, self.known = Tokenizer.from_str(tokenizer_json), {}
+        rules = json.loads(tokenizer_json)
+        rules |= {"normalizer": None, "pre_tokenizer": {"type": "WhitespaceSplit"}}
+        self.spelled_out = Tokenizer.from_str(json.dumps(rules))
+        self.ends = np.zeros(1 << 16, bool)
+        self.ends[[i for token, i in rules["model"]["vocab"].items() if token.endswith(_WORD_END)]] = True
+        spelling = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.spelling = {c: spelling.pre_tokenize_str(chr(c))[0][0] for c in range(0xDF, 0x100)}
+
+    def texts(self, texts: pa.Array) -> list[np.ndarray]:
+        """The ids of each text, with the end token; null is empty."""
+        split = pc.split_pattern(pc.replace_substring(pc.fill_null(texts, ""), "\n", " "), " ")
+        words = split.flatten().dictionary_encode()
+        different = words.dictionary
+        plain = pc.match_substring_regex(different, f"^[{_LETTERS}]+[{_MARKS}]*$")
+        letters = pc.if_else(plain, pc.utf8_lower(pc.utf8_rtrim(different, _MARK_CHARACTERS)), "")
+        others = pc.if_else(plain, pc.utf8_ltrim(different, _LETTER_CHARACTERS), different)
+        if len(self.known) > REMEMBERED:
+            self.known.clear()
+        encoded = self._each(letters, self._letters) + self._each(others, self._others)
+        sizes = np.fromiter(map(len, encoded), np.int64, len(encoded)) // 2
+        at = words.indices.to_numpy()
+        ids = np.frombuffer(b"".join(encoded[at].tolist()), np.uint16)
+        stops = np.concatenate([[0], np.cumsum(sizes[at])])[split.offsets.to_numpy() - split.offsets[0].as_py()].tolist()
+        return [np.append(ids[a:b], np.uint16(END_TOKEN)) for a, b in zip(stops, stops[1:])]
+
+    @staticmethod
+    def _each(words: pa.Array, encode) -> np.ndarray:
+        """The ids of each word, encoding equal ones once."""
+        found = words.dictionary_encode()
+        ids = np.empty(len(found.dictionary), object)
+        ids[:] = encode(found.dictionary.to_numpy(zero_copy_only=False).tolist())
+        return ids[found.indices.to_numpy()]
+
+    def _letters(self, words: list[str]) -> list[bytes]:
+        new = [w for w in words if w and w not in self.known]
+        for at in range(0, len(new), 1000):
+            part = new[at: at + 1000]
+            spelled = " ".join([w if w.isascii() else w.translate(self.spelling) for w in part])
+            ids = np.array(self.spelled_out.encode_batch_fast([spelled], add_special_tokens=False)[0].ids, np.uint16)
+            stops = (2 * np.flatnonzero(self.ends[ids]) + 2).tolist()
+            held = ids.tobytes()
+            self.known.update(zip(part, [held[a:b] for a, b in zip([0, *stops], stops)]))
+        return [self.known[w] if w else b"" for w in words]
+
+    def _others(self, words: list[str]) -> list[bytes]:
+        encode = lambda w: np.array(self.tokenizer.encode(w, add_special_tokens=False).ids, np.uint16).tobytes()
+        return [encode(w) if w else b"" for w in words]
 
 
 def tokenise(docs: DataFrame, tokenizer_json: str, key: str, text: str, capacity: int = CAPACITY) -> DataFrame:
-    """One row per piece: (doc, start, length, ids, doc_tokens, k)."""
+    """One row per piece: (doc, start, length, short_ids, ids_crc32, doc_tokens, k).
+
+    `short_ids` takes two bytes a token; the checksum is that of the 32-bit ids.
+    """
+    check_rules(tokenizer_json)
     sent = docs.sparkSession.sparkContext.broadcast(tokenizer_json)
-    end = END_TOKEN.to_bytes(4, "little")
+    names = ["doc", "start", "length", "short_ids", "ids_crc32", "doc_tokens", "k"]
 
     def encode(batches):
         coder = WordCoder(sent.value)
-        for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                part, rows = batch.slice(at, 500), []
-                for doc, ids in zip(part.column(0).to_pylist(), coder.texts([x.as_py() or "" for x in part.column(1)])):
-                    ids += end
-                    n = len(ids) // 4
-                    rows += [(doc, a, size, ids[4 * a: 4 * (a + size)], n, k) for a, size, k in cut(n, capacity)]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["doc", "start", "length", "ids", "doc_tokens", "k"])
+        for part in (part for batch in batches for part in slices(batch, 1, SLICE_BYTES)):
+            rows = []
+            for doc, ids in zip(part.column(0).to_pylist(), coder.texts(part.column(1))):
+                wide = ids.astype("<u4")
+                rows += [(doc, a, size, ids[a: a + size].tobytes(), zlib.crc32(wide[a: a + size]), len(ids), k) for a, size, k in cut(len(ids), capacity)]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names)
 
     kind = docs.schema[key].dataType.simpleString()
-    return docs.select(key, text).mapInArrow(encode, f"doc {kind}, start long, length long, ids binary, doc_tokens long, k long")
+    return docs.select(key, text).mapInArrow(
+        encode, f"doc {kind}, start long, length long, short_ids binary, ids_crc32 long, doc_tokens long, k long")
+
+
+def _widen(short_ids: pd.Series) -> pd.Series:
+    return short_ids.map(lambda ids: np.frombuffer(ids, "<u2").astype("<u4").tobytes())
 
 
 def pack(docs: DataFrame, tokenizer_json: str, key: str = "doc_id", text: str = "text", capacity: int = CAPACITY) -> DataFrame:
@@ -145,5 +203,6 @@ def pack(docs: DataFrame, tokenizer_json: str, key: str = "doc_id", text: str =
         F.coalesce(F.sum("length").over(place), F.lit(0)).alias("offset"))
     rest = numbered.filter(~in_full).select("piece", "doc", "start", "length")
     shared = rest.withColumn("_one", F.lit(0)).groupBy("_one").applyInPandas(_first_fit(capacity), "piece long, sequence_id long, offset long")
+    ids = F.pandas_udf(_widen, "binary")("short_ids").alias("ids")
     return pieces.join(full.union(shared), "piece").select(
-        F.col("doc").alias(key), "start", "length", "ids", "doc_tokens", "sequence_id", "offset")
+        F.col("doc").alias(key), "start", "length", ids, "ids_crc32", "doc_tokens", "sequence_id", "offset")

@@ -56,7 +56,7 @@ def surprising_documents(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's tokens, in pieces that fill sequences of 2048."""
     packed = packing.pack(_table(spark, folder, "documents"), tokenizer_json())
-    return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+    return packed.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
 
 
 def site_boilerplate(spark: SparkSession, folder: str) -> DataFrame:

@@ -273,3 +273,10 @@ def test_likelihood_of_whole_documents(docs, none, texts):
         assert (r["n_tokens"], r["n_known"], r["train_tokens"]) == (len(own), sum(w in training for w in own), n)
         assert r["base_score"] == pytest.approx(expected) and r["score"] < 0
     assert language_model.score(none, F.lit(True)).count() == 0
+
+
+def test_packing_refuses_a_tokenizer_that_joins_words():
+    content = queries.tokenizer_json()
+    packing.check_rules(content)
+    with pytest.raises(ValueError):
+        packing.check_rules(content.replace('"Lowercase"', '"NFD"'))

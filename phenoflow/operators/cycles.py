@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from phenoflow.functions import savgol
@@ -51,15 +51,42 @@ def _cycles(curves: pd.Series) -> pd.Series:
     return pd.Series([find_cycles(np.asarray(c, dtype=np.float64)) for c in curves], dtype=object)
 
 
-def growing_cycles(observations: DataFrame, window: int = 31, order: int = 2) -> DataFrame:
-    """One row per crop cycle of every location and season, numbered by date."""
+def curves_with_cycles(observations: DataFrame, window: int = 31, order: int = 2) -> DataFrame:
+    """One row per location and season: its smoothed curve from `first_date` on, and the `cycles` in it."""
     keys, carry = series.SERIES_KEYS, ["location_id"]
     cycles = F.pandas_udf(_cycles, "array<struct<start:int,peak:int,end:int>>")
     arrays = series.series_arrays(series.daily_rows(observations, keys=keys, carry=carry), keys, carry)
-    found = savgol.smooth_arrays(arrays, window, order).select(
-        *keys, *carry, "first_date", "smooth", F.posexplode(cycles("smooth")).alias("_i", "_c"))
+    return savgol.smooth_arrays(arrays, window, order).select(*keys, *carry, "first_date", "smooth", cycles("smooth").alias("cycles"))
+
+
+def growing_cycles(observations: DataFrame, window: int = 31, order: int = 2) -> DataFrame:
+    """One row per crop cycle of every location and season, numbered by date."""
+    return dated_cycles(curves_with_cycles(observations, window, order))
+
+
+def dated_cycles(curves: DataFrame) -> DataFrame:
+    """The cycles of `curves_with_cycles`, one row each, with their dates."""
     day = lambda name: F.date_add("first_date", F.col("_c")[name])
-    return found.select(
-        *keys, *carry, (F.col("_i") + 1).alias("cycle"),
+    return curves.select("*", F.posexplode("cycles").alias("_i", "_c")).select(
+        *series.SERIES_KEYS, "location_id", (F.col("_i") + 1).alias("cycle"),
         day("start").alias("start_date"), day("peak").alias("peak_date"), day("end").alias("end_date"),
         F.get("smooth", F.col("_c")["peak"]).cast("double").alias("peak_value"))
+
+
+def crop_calendar(curves: DataFrame) -> DataFrame:
+    """How many locations grow, ripen, start, peak and end a crop on each day of each season.
+
+    `curves` comes from `curves_with_cycles`.  A location's cycles don't overlap, so those
+    that grow on a day are the starts up to it without the peaks up to it.
+    """
+    days = curves.select("season", "first_date", F.posexplode("smooth").alias("_i", "_v")).where("_v is not null").groupBy(
+        "season", F.date_add("first_date", F.col("_i")).alias("obs_date")).agg(F.count(F.lit(1)).alias("n_locations"))
+    kinds = ["start", "peak", "end"]
+    marks = dated_cycles(curves).select("season", F.explode(F.array(*[
+        F.struct(F.lit(kind).alias("kind"), F.col(f"{kind}_date").alias("obs_date")) for kind in kinds])).alias("_m"))
+    counted = marks.groupBy("season", "_m.obs_date").agg(*[F.count_if(F.col("_m.kind") == kind).alias(f"n_{kind}s") for kind in kinds])
+    so_far = Window.partitionBy("season").orderBy("obs_date")  # a season's few hundred days
+    total = lambda kind: F.sum(f"n_{kind}s").over(so_far)
+    return days.join(counted, ["season", "obs_date"], "left").fillna(0).select(
+        "season", "obs_date", "n_locations", (total("start") - total("peak")).alias("n_growing"),
+        (total("peak") - total("end")).alias("n_ripening"), *[f"n_{kind}s" for kind in kinds])

@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 from phenoflow.functions.scalars import (
     cluster_number, ids_json, location_id, megabytes_text, round_half_even, status_label, thousands,
 )
-from phenoflow.operators import cycles, distance, grid, ingest, phenology, selection, series
+from phenoflow.operators import cycles, distance, grid, ingest, phenology, selection, separation, series
 from phenoflow.operators.requests import DISTANCE_KEY
 from phenoflow.plans import jobs
+from phenoflow.plans.storage import materialize
 from phenoflow.plans.study import Study
 from phenoflow.sources import readings
 from phenoflow.sources.published import PublishedTables
@@ -151,6 +152,11 @@ def growing_cycles(spark, root):
     return cycles.growing_cycles(study(spark, root).observations, WINDOW, ORDER)
 
 
+def crop_calendar(spark, root):
+    """Fields that grow, ripen, start, peak and end a crop, for each day of each season."""
+    return cycles.crop_calendar(materialize(cycles.curves_with_cycles(study(spark, root).observations, WINDOW, ORDER)))
+
+
 def smoothing_preview(spark, root):
     smoothed = _smoothed(spark, root)
     drawn = selection.seeded_pick(smoothed, "location_no", PREVIEW_SIZE, PREVIEW_SEED)
@@ -326,6 +332,12 @@ def classify_season(spark, root):
     return study(spark, root).classify_season()
 
 
+def cluster_quality(spark, root):
+    """How well separated each cluster of every valid run is, and its most typical location."""
+    s = study(spark, root)
+    return separation.cluster_quality(s.per_run(s.key_distances).select("run_id", "a", "b", "distance"), s.labels)
+
+
 def season_transitions(spark, root):
     return study(spark, root).season_transitions((SEASON, OTHER_SEASON))
 

@@ -12,8 +12,6 @@ text every language is `und`.
 
 from __future__ import annotations
 
-import re
-
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame, Window
@@ -27,19 +25,18 @@ PIECE = 2000
 #: Relative margins below this are rejected.
 NARROW = 0.01
 
-_LETTER = re.compile(r"[^\W\d_]")
-
 
 def language_samples(labelled: DataFrame, text: str = "text", lang: str = "lang", key: str = "doc_id") -> dict[str, bytes]:
-    """Up to SAMPLE_TEXTS texts of each language, drawn by the hash of their key."""
-    usable = labelled.filter(F.col(lang).isNotNull() & (F.length(text) > 0))
+    """Pieces of up to SAMPLE_TEXTS texts of each language; texts and places in them are drawn by the hash of the key."""
+    usable = labelled.select(key, text, lang).filter(F.col(lang).isNotNull() & (F.length(text) > 0))
     ranked = usable.select(F.col(lang).alias("_lang"), F.col(key).alias("_key"), F.xxhash64(key).alias("draw"), F.pmod(F.xxhash64(key, F.lit(1)), F.lit(64)).alias("part"))
     # each of 64 parts of a language keeps its own first few, so no task ranks a whole language
     first = lambda df, *by: df.withColumn("n", F.row_number().over(Window.partitionBy(*by).orderBy("draw", "_key"))).filter(F.col("n") <= SAMPLE_TEXTS)
     chosen = first(first(ranked, "_lang", "part"), "_lang").select("_key", "draw")
+    start = (F.pmod(F.xxhash64(key, F.lit(2)), F.greatest(F.length(text) - SAMPLE_CHARS, F.lit(0)) + 1) + 1).cast("int")
     rows = (
         usable.join(F.broadcast(chosen), F.col(key) == F.col("_key"))
-        .select(lang, F.substring(text, 1, SAMPLE_CHARS).alias("sample"), "draw").orderBy(lang, "draw", "sample").select(lang, "sample").collect())
+        .select(lang, F.col(text).substr(start, F.lit(SAMPLE_CHARS)).alias("sample"), "draw").orderBy(lang, "draw", "sample").select(lang, "sample").collect())
     texts: dict[str, list[str]] = {}
     for name, sample in rows:
         texts.setdefault(name, []).append(sample)
@@ -62,7 +59,7 @@ def identify(docs: DataFrame, samples: dict[str, bytes], text: str = "text", key
             best, scores = [], []
             for value in batch.column(1):
                 whole = value.as_py()
-                if not names or not whole or not _LETTER.search(whole):
+                if not names or not whole or not any(map(str.isalpha, whole)):
                     best.append("und")
                     scores.append(0.0)
                     continue

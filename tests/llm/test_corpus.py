@@ -237,8 +237,27 @@ def test_edited_copies_of_a_page_keep_their_lines(spark):
 
 
 def test_smoothed_probabilities_sum_to_one():
-    counts = np.random.default_rng(0).poisson(0.3, (20, 20, 20))
-    assert np.allclose((10.0 ** quality.kneser_ney(counts)).sum(axis=2), 1, atol=1e-4)
+    counts, characters = np.random.default_rng(0).poisson(0.3, (20, 20, 20)), np.arange(20) * 1000 + 7
+    gram = lambda a, b, c: (a.astype(np.int64) << 42) | (b << 21) | c
+    seen = np.nonzero(counts)
+    levels = quality.kneser_ney(gram(*[characters[i] for i in seen]), counts[seen])
+    a, b, c = np.meshgrid(characters, characters, np.append(characters, 5), indexing="ij")  # 5 was never seen
+    p = 10.0 ** quality.log_probabilities(levels, gram(a, b, c).ravel()).reshape(a.shape)
+    assert np.allclose(p.sum(axis=2), 1, atol=1e-4) and (p > 0).all()
+
+
+def test_scrambled_text_is_rejected_in_any_script(spark):
+    rng = random.Random(12)
+    ideographs = [chr(0x4E00 + i) for i in range(3000)]
+    phrases = ["".join(rng.choices(ideographs, k=4)) for _ in range(1500)]  # made-up words
+    good = ["".join(rng.choices(phrases, k=80)) for _ in range(150)]
+    mixed = ["".join(rng.sample(text, len(text))) for text in good[:10]]
+    latin = [_sentence(rng, 200) for _ in range(150)]  # makes the ideographs rare
+    rows = [(i, t, "zh", 0) for i, t in enumerate(good)] + [(1000 + i, t, "en", 0) for i, t in enumerate(latin)] + [(500 + i, t, "zh", 0) for i, t in enumerate(mixed)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, _key int")
+    labels = spark.createDataFrame([(r[0], 1) for r in rows if r[0] % 1000 < 120], "doc_id long, quality int")
+    rejected = {r["doc_id"] for r in quality.judge(docs, labels).filter("rejected").collect()}
+    assert set(range(500, 510)) <= rejected and len(rejected) <= 14
 
 
 def test_model_of_trusted_text_rejects_junk(spark):
@@ -254,11 +273,11 @@ def test_language_of_held_out_texts(spark):
     stems = {"aa": ["tion", "the", "ing", "and", "wh"], "bb": ["eau", "les", "que", "ou", "ment"]}
     rng = random.Random(4)
     make = lambda lang: " ".join("".join(rng.choices(stems[lang], k=rng.randint(1, 3))) for _ in range(60))
-    rows = [(i, make(lang), lang) for i, lang in enumerate(["aa", "bb"] * 40)] + [(500, None, "aa"), (501, "12 !", None)]
+    rows = [(i, make(lang), lang) for i, lang in enumerate(["aa", "bb"] * 40)] + [(500, None, "aa"), (501, "12 !", None), (502, "½ ² Ⅷ", None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     samples = language.language_samples(docs.filter("doc_id < 40"))
     found = {r["doc_id"]: r["lang_pred"] for r in language.identify(docs, samples).collect()}
-    assert found[500] == found[501] == "und"
+    assert found[500] == found[501] == found[502] == "und"
     assert all(found[i] == lang for i, _, lang in rows[40:80])
 
 
@@ -280,3 +299,9 @@ def test_packing_refuses_a_tokenizer_that_joins_words():
     packing.check_rules(content)
     with pytest.raises(ValueError):
         packing.check_rules(content.replace('"Lowercase"', '"NFD"'))
+
+
+def test_language_samples_come_from_all_over_long_texts(spark):
+    rows = [(i, "".join(chr(0x4E00 + k) for k in range(9000)), "zh", 1) for i in range(20)]
+    sample = language.language_samples(spark.createDataFrame(rows, "doc_id long, text string, lang string, _key int"))["zh"].decode()
+    assert len({piece[0] for piece in sample.split("\n")}) > 10 and all(len(piece) == language.SAMPLE_CHARS for piece in sample.split("\n"))

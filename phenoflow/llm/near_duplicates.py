@@ -10,11 +10,10 @@ the original.  Members that the centre does not link form smaller stars, for a f
 rounds.  Stars only save comparisons: what they leave open is settled next.
 
 A member can also be near one that the centre has taken along, and not near the
-centre itself.  So the members of buckets that still hold several groups are put
-into families that share rare shingles: two sets that are similar enough always
-share one of their rarest.  A family's members outside of its largest group are
-compared with all others, in blocks, and only links that join groups are kept.  All
-links are confirmed on the full sets.
+centre itself.  So in buckets that still hold several groups, the members outside of
+the largest group are compared with all others, in blocks, and only links that join
+groups are kept.  Buckets with the same members are compared once.  All links are
+confirmed on the full sets.
 
 Texts without words, and null texts, are linked with nothing.  A text of fewer
 words than a shingle is one shingle.
@@ -24,10 +23,10 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from phenoflow.llm.graph import components
+from phenoflow.llm.graph import components, stored
 from phenoflow.llm.words import SPACED, mix, split_words
 
 SHINGLE = 5
@@ -37,10 +36,10 @@ BINS = BANDS * ROWS
 ROUNDS = 4
 #: Rows of ids that one task handles between rounds.
 TASK_ROWS = 20_000
-#: Documents of a family that one task compares with as many others.
-FAMILY_BLOCK = 1000
-#: Shingles are counted by slots, to tell rare ones; any order of shingles gives the same links.
-SLOTS = 1 << 20
+#: Documents of a bucket that one task compares with as many others.
+BLOCK = 1000
+#: Ids that are sent to every task, at most; more of them are joined by a shuffle.
+SENT_IDS = 1_000_000
 _EDGES = np.array([i * 2**64 // BINS for i in range(1, BINS)], dtype=np.uint64)
 #: Odd factors that tell a shingle's words, and a band's rows, by their place.
 _PLACES = mix(np.arange(1, BINS + 1, dtype=np.uint64)) | np.uint64(1)
@@ -125,41 +124,6 @@ def _stars(members: DataFrame, percent: int) -> DataFrame:
         (100 * F.least("n", "nb") >= percent * F.greatest("n", "nb")).alias("possible"))
 
 
-def _slots(shingles: np.ndarray) -> np.ndarray:
-    return (shingles % np.uint64(SLOTS)).astype(np.int64)
-
-
-def _count_slots(batches):
-    counts = np.zeros(SLOTS, np.int64)
-    for batch in batches:
-        for at in range(0, batch.num_rows, 2000):
-            for s in shingle_sets(batch.column(0).slice(at, 2000)):
-                counts[_slots(s)] += 1
-    slots = np.flatnonzero(counts)
-    yield pa.RecordBatch.from_arrays([pa.array(slots), pa.array(counts[slots])], ["slot", "n"])
-
-
-def _rarest(texts: DataFrame, percent: int) -> DataFrame:
-    """Each text's rarest shingles, so many that similar sets share one: (node, shingle)."""
-    counted = texts.select("text").mapInArrow(_count_slots, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()  # SLOTS rows at most, as plain numbers
-    common = np.zeros(SLOTS, np.int64)
-    common[counted["slot"].to_numpy()] = counted["n"].to_numpy()
-    sent = texts.sparkSession.sparkContext.broadcast(common)
-
-    def pick(batches):
-        for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                part = batch.slice(at, 500)
-                picked = []
-                for s in shingle_sets(part.column(1)):
-                    least = -(-percent * len(s) // 100)  # shingles that a similar set shares at least
-                    picked.append(s[np.lexsort((s, sent.value[_slots(s)]))[: len(s) - least + 1]].view(np.int64))
-                nodes = np.repeat(part.column(0).to_numpy(), [len(x) for x in picked])
-                yield pa.RecordBatch.from_arrays([pa.array(nodes), pa.array(np.concatenate(picked))], ["node", "shingle"])
-
-    return texts.select("doc", "text").mapInArrow(pick, "node long, shingle long")
-
-
 def _compare_groups(percent: int):
     """Reads the rows that meet in a task, sorted by meeting, and yields links that join groups of documents."""
 
@@ -197,7 +161,7 @@ def _compare_groups(percent: int):
         for batch in batches:
             rows = pa.Table.from_batches([batch])
             rows = rows if held is None else pa.concat_tables([held, rows])
-            meeting = np.stack([rows[c].to_numpy() for c in ("family", "asked", "part")])
+            meeting = np.stack([rows[c].to_numpy() for c in ("bucket", "asked", "part")])
             ends = np.flatnonzero((meeting[:, 1:] != meeting[:, :-1]).any(axis=0)) + 1
             for low, high in zip(np.concatenate([[0], ends[:-1]]).astype(int), ends):
                 yield links_of(rows.slice(low, high - low))
@@ -211,37 +175,37 @@ def _compare_groups(percent: int):
 def _between_groups(members: DataFrame, groups: DataFrame | None, texts: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) that join groups of documents among members of buckets with several groups.
 
-    Documents that share a rare shingle belong to a family.  Those outside of the
-    family's largest group are compared with all others of the family, in blocks:
-    a text goes to a task once for each block, not for each pair, and only links
-    that join two groups come back.
+    Those outside of a bucket's largest group are compared with all others of the
+    bucket, in blocks: a text goes to a task once for each block, not for each pair,
+    and only links that join two groups come back.
     """
-    grouped = members.select("bucket", "node", "n")
+    grouped = members.filter("size > 2").select("bucket", "node")  # the stars have compared all pairs of two
     if groups is None:
         grouped = grouped.withColumn("group", F.col("node"))
     else:
-        grouped = grouped.join(groups, "node", "left").withColumn("group", F.coalesce("component", "node"))
-    several = grouped.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high")).filter("low < high")
-    open_ = grouped.join(several, "bucket", "left_semi").select("node", "group").distinct().checkpoint()
-    held = texts.join(open_.select(F.col("node").alias("doc")), "doc", "left_semi")
-    keys = _rarest(held, percent).join(open_, "node").checkpoint()
-    heads = keys.groupBy("shingle").agg(F.min("node").alias("b"), F.min("group").alias("low"), F.max("group").alias("high")).filter("low < high")
-    touching = keys.join(heads, "shingle").select(F.col("node").alias("a"), "b").distinct().checkpoint()
-    families = components(touching).select("node", F.col("component").alias("family")).join(open_, "node").checkpoint()
-    sizes = families.groupBy("family", "group").count().groupBy("family").agg(
-        F.max(F.struct("count", "group")).alias("most"), F.sum("count").alias("all")).filter(F.col("most.count") < F.col("all"))
-    blocks = lambda n: F.ceil(n / FAMILY_BLOCK).cast("int")
-    plan = sizes.select("family", F.col("most.group").alias("largest"), blocks(F.col("all") - F.col("most.count")).alias("asked_of"), blocks(F.col("all")).alias("parts"))
-    placed = families.join(plan, "family").withColumn("at", F.xxhash64("node"))
+        grouped = grouped.join(groups, "node", "left").select("bucket", "node", F.coalesce("component", "node").alias("group"))
+    counts = grouped.groupBy("bucket", "group").agg(F.count("*").alias("count"), F.bit_xor(F.xxhash64("node")).alias("mark"))
+    several = counts.groupBy("bucket").agg(
+        F.max(F.struct("count", "group")).alias("most"), F.sum("count").alias("all"), F.bit_xor("mark").alias("mark")).filter(F.col("most.count") < F.col("all"))
+    once = several.groupBy("mark", "all").agg(F.min_by(F.struct("bucket", "most"), "bucket").alias("first"))
+    blocks = lambda n: F.ceil(n / BLOCK).cast("int")
+    plan = once.select("first.bucket", F.col("first.most.group").alias("largest"), blocks(F.col("all") - F.col("first.most.count")).alias("asked_of"), blocks(F.col("all")).alias("parts"))
+    placed = stored(grouped.join(plan, "bucket").withColumn("at", F.xxhash64("node")))
     every = lambda n: F.explode(F.sequence(F.lit(0), n - 1))
     asking = placed.filter("group != largest").select(
-        "family", F.pmod("at", "asked_of").cast("int").alias("asked"), every(F.col("parts")).alias("part"), "node", "group", F.lit(True).alias("asks"))
-    others = placed.select("family", every(F.col("asked_of")).alias("asked"), F.pmod("at", "parts").cast("int").alias("part"), "node", "group", F.lit(False).alias("asks"))
-    meeting = ["family", "asked", "part"]
+        "bucket", F.pmod("at", "asked_of").cast("int").alias("asked"), every(F.col("parts")).alias("part"), "node", "group", F.lit(True).alias("asks"))
+    others = placed.select("bucket", every(F.col("asked_of")).alias("asked"), F.pmod("at", "parts").cast("int").alias("part"), "node", "group", F.lit(False).alias("asks"))
+    meeting = ["bucket", "asked", "part"]
     rows = asking.union(others).join(texts.withColumnRenamed("doc", "node"), "node").select(*meeting, "node", "group", "asks", "text")
     return rows.repartition(*meeting).sortWithinPartitions(*meeting).mapInArrow(_compare_groups(percent), "a long, b long")
 
 
+def _sent_if_few(ids: DataFrame) -> DataFrame:
+    """Ids to join with documents; up to `SENT_IDS` go to every task, so that no text has to move."""
+    ids = stored(ids)
+    return F.broadcast(ids) if ids.count() <= SENT_IDS else ids
+
+
 def near_duplicates(docs: DataFrame, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document: (key, n_shingles, component_id).
 
@@ -249,30 +213,29 @@ def near_duplicates(docs: DataFrame, percent: int = 80, key: str = "doc_id", tex
     of at least `percent` hundredths Jaccard similarity, the document included.
     """
     source = docs.select(F.col(key).cast("long").alias("doc"), F.col(text).alias("text"))
-    signed = source.mapInArrow(_sign, "doc long, n long, h1 long, h2 long, bands array<long>").checkpoint()
+    signed = stored(source.mapInArrow(_sign, "doc long, n long, h1 long, h2 long, bands array<long>"))
     nodes = signed.filter("n > 0").groupBy("h1", "h2").agg(F.min("doc").alias("node"), F.first("n").alias("n"), F.first("bands").alias("bands"))
     spread = nodes.select("node", "n", F.explode("bands").alias("bucket"))
-    sizes = spread.groupBy("bucket").agg(F.count("*").alias("size")).filter("size > 1")
-    members = spread.join(sizes, "bucket").checkpoint()
+    members = stored(spread.withColumn("size", F.count("*").over(Window.partitionBy("bucket"))).filter("size > 1"))
     shared = members.groupBy("node").agg(F.sum("size").alias("shared"))
-    open_ = members.select("bucket", "node", "n").join(shared, "node").checkpoint()
-    texts = source.join(open_.select(F.col("node").alias("doc")).distinct(), "doc", "left_semi").checkpoint()
+    open_ = stored(members.select("bucket", "node", "n").join(shared, "node"))
+    texts = stored(source.join(_sent_if_few(open_.select(F.col("node").alias("doc")).distinct()), "doc", "left_semi"))
     few = 1 + open_.count() // TASK_ROWS  # the tables of a round are small, and so are their numbers of files
     tried = None
     for _ in range(ROUNDS):
-        stars = _stars(open_, percent).coalesce(few).checkpoint()
+        stars = stored(_stars(open_, percent).coalesce(few))
         pairs = stars.filter("possible").select("a", "b").distinct()
         if tried is not None:
             pairs = pairs.join(tried, ["a", "b"], "left_anti")
-        found = _confirmed(pairs, texts, percent).coalesce(few).checkpoint()
+        found = stored(_confirmed(pairs, texts, percent).coalesce(few))
         tried = found if tried is None else tried.union(found)
         if found.filter("near").isEmpty():
             break
         rest = stars.join(tried.filter("near"), ["a", "b"], "left_anti").select("bucket", F.col("a").alias("node"))
-        open_ = open_.join(rest, ["bucket", "node"], "left_semi").coalesce(few).checkpoint()
+        open_ = stored(open_.join(rest, ["bucket", "node"], "left_semi").coalesce(few))
     links = tried.filter("near").select("a", "b")
     groups = None if links.isEmpty() else components(links)
-    late = _between_groups(members, groups, texts, percent).checkpoint()
+    late = stored(_between_groups(members, groups, texts, percent))
     if not late.isEmpty():
         groups = _merge_groups(groups, late)
     out = signed.select(F.col("doc").alias(key), F.col("n").alias("n_shingles"), "h1", "h2")
@@ -298,4 +261,4 @@ def _merge_groups(groups: DataFrame | None, links: DataFrame) -> DataFrame:
 def keep_first(docs: DataFrame, percent: int = 80, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The documents without all but the first of each group of near duplicates."""
     later = near_duplicates(docs, percent, key, text).filter(F.col(key) != F.col("component_id")).select(F.col(key).alias("_later"))
-    return docs.join(later, F.col(key) == F.col("_later"), "left_anti")
+    return docs.join(_sent_if_few(later), F.col(key) == F.col("_later"), "left_anti")

@@ -1,7 +1,7 @@
 """Rejects text that a model of trusted text finds surprising.
 
-An interpolated modified Kneser-Ney model of character trigrams is fitted on a
-bounded sample of trusted documents.  It gives every document its perplexity a
+An interpolated modified Kneser-Ney model of character trigrams is fitted on four
+fifths of all trusted documents.  It gives every document its perplexity a
 character; a document is rejected when that exceeds a high quantile by a margin.
 The quantile is taken over the trusted documents of its language in the fifth that
 the model does not learn from, as text that it knows surprises it less.
@@ -19,8 +19,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Trusted documents that the model is fitted on, at most.
-SAMPLE_DOCS = 5000
 #: One in so many trusted documents sets the limits, and is not learnt from.
 HELD_OUT = 5
 #: Trigrams of so many frequent characters are looked up in a table; all others are searched for.
@@ -138,7 +136,7 @@ class Model:
 
 
 def fit(trusted: DataFrame, text: str = "text") -> Model:
-    """The model of a sample of texts; its size follows the different trigrams in them."""
+    """The model of all given texts; its size follows the different trigrams in them."""
     counted = trusted.select(text).mapInArrow(_count_trigrams, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")).toPandas().sort_values("gram")
     gram, n = counted["gram"].to_numpy(np.int64), counted["n"].to_numpy(np.int64)
     seen, where = np.unique(gram & ((1 << _BITS) - 1), return_inverse=True)
@@ -183,8 +181,7 @@ def judge(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
     docs = docs.select(key, text, lang)
     trusted = labels.filter("quality = 1").select(F.col(key).alias("_key")).distinct()
     apart = F.pmod(F.xxhash64("_key", F.lit(1)), F.lit(HELD_OUT)) == 0
-    sample = trusted.filter(~apart).orderBy(F.xxhash64("_key"), "_key").limit(SAMPLE_DOCS)
-    model = fit(docs.join(F.broadcast(sample), F.col(key) == F.col("_key"), "left_semi"), text)
+    model = fit(docs.join(trusted.filter(~apart), F.col(key) == F.col("_key"), "left_semi"), text)
     scored = perplexities(docs, model, [key, lang], text).checkpoint()
     limits = (
         scored.join(trusted.filter(apart), F.col(key) == F.col("_key"), "left_semi").groupBy(F.col(lang).alias("_lang"))

@@ -173,6 +173,16 @@ def perplexities(docs: DataFrame, model: Model, keys: list[str], text: str = "te
     return docs.select(*keys, text).mapInArrow(score, f"{kinds}, perplexity double")
 
 
+def texts_of(docs: DataFrame, ids: DataFrame, key: str) -> DataFrame:
+    """The documents whose `key` is among the `_key` of `ids`.
+
+    Both sides are always dealt out by their key: ids may be as many as documents,
+    too many for every task to hold, and what the join writes then grows with the
+    documents alone.
+    """
+    return docs.join(ids.hint("merge"), F.col(key) == F.col("_key"), "left_semi")
+
+
 def judge(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang") -> DataFrame:
     """One row per document: (key, lang, perplexity, threshold, rejected).
 
@@ -181,7 +191,7 @@ def judge(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
     docs = docs.select(key, text, lang)
     trusted = labels.filter("quality = 1").select(F.col(key).alias("_key")).distinct()
     apart = F.pmod(F.xxhash64("_key", F.lit(1)), F.lit(HELD_OUT)) == 0
-    model = fit(docs.join(trusted.filter(~apart), F.col(key) == F.col("_key"), "left_semi"), text)
+    model = fit(texts_of(docs, trusted.filter(~apart), key), text)
     scored = perplexities(docs, model, [key, lang], text).checkpoint()
     limits = (
         scored.join(trusted.filter(apart), F.col(key) == F.col("_key"), "left_semi").groupBy(F.col(lang).alias("_lang"))

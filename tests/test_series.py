@@ -72,3 +72,28 @@ def test_align_series_calendar_union(spark):
         "k int, location_no long, location_id string, obs_date date, value_smooth float")
     out = {r["location_no"]: (r["n_dates"], r["series"]) for r in distance.align_series(rows, ["k"]).collect()}
     assert out == {0: (4, [1, 2, 3, None]), 1: (4, [None, 7, 8, 9])}
+
+
+def test_series_are_filled_and_smoothed_as_one_row_each(spark):
+    obs = _obs(spark, [(0, 0, None), (0, 2, 0.2), (0, 6, 0.6), (0, 9, None), (1, 3, None), (1, 5, None), (2, 1, 0.7)])
+    curves = series.smoothed_series(obs, 5, 2, carry=["location_id"])
+    plan = curves._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1 and "Window" not in plan and "Generate" not in plan
+    daily = {}
+    for r in series.interpolate_linear(obs).orderBy("location_no", "obs_date").collect():
+        daily.setdefault(r["location_no"], []).append(r["value"])
+    found = {r["location_no"]: r for r in curves.collect()}
+    assert {i: r["values"] for i, r in found.items()} == daily
+    assert found[0]["first_date"] == D0 and found[1]["smooth"] == [None] * 3
+
+
+def test_summary_and_peaks_of_a_season(spark):
+    obs = _obs(spark, [(0, 0, 0.1), (0, 1, 0.5), (0, 2, 0.5), (1, 1, None), (1, 2, 0.25), (1, 4, 0.25), (2, 8, None)]).withColumn(
+        "lat", F.lit(0.0)).withColumn("lon", F.lit(0.0))
+    curves = series.season_curves(obs, "2023")  # too short to smooth, so values stay as they are
+    day = lambda i: D0 + dt.timedelta(days=i)
+    assert [tuple(r) for r in series.smoothed_summary(curves, "2023").collect()] == [("2023", 3, 6, 8, 6, day(0), day(8))]
+    none = series.smoothed_summary(series.season_curves(obs, "1999"), "1999").collect()
+    assert [tuple(r) for r in none] == [("1999", 0, 0, 0, 0, None, None)]
+    peaks = {r["location_no"]: (r["peak_value"], r["peak_date"], r["min_value"], r["n_days"]) for r in series.location_peaks(curves).collect()}
+    assert peaks == {0: (0.5, day(1), pytest.approx(0.1), 3), 1: (0.25, day(2), 0.25, 4)}

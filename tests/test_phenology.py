@@ -86,3 +86,13 @@ def test_bands_share_the_limits_of_the_run(profile):
 def test_map_shows_the_highest_location_of_each_cell(statuses, runs):
     found = {(r["grid_row"], r["grid_col"]): r["code"] for r in phenology.cluster_raster(statuses, runs, 3, 2).collect()}
     assert found == {(0, 0): 5, (0, 1): 3, (1, 0): 4, (1, 1): 1, (2, 0): 1, (2, 1): 0}
+
+
+def test_whole_series_are_labelled_where_they_are(spark, statuses):
+    curves = spark.createDataFrame([(7, 3, "LOC_0003", 1, 1, DAY[0], [0.9, 0.8]), (7, 4, "LOC_0004", 1, 1, DAY[1], [0.1])],
+                                   "run_id long, location_no long, location_id string, grid_row int, grid_col int, first_date date, smooth array<float>")
+    found = phenology.attach_labels(curves, statuses)
+    assert {(r["location_no"], r["first_date"], len(r["smooth"]), r["cluster_id"], r["status"]) for r in found.collect()} == {
+        (3, DAY[0], 2, -1, "Noise"), (4, DAY[1], 1, -2, "Unselected")}
+    joined = found._jdf.queryExecution().sparkPlan().toString().split("\n")[1]
+    assert "BroadcastHashJoin" in joined and "LeftOuter" in joined

@@ -5,7 +5,7 @@ import random
 
 import pytest
 
-from phenoflow.operators import series
+from phenoflow.operators import ingest, series
 from phenoflow.operators.ingest import load_observations
 from phenoflow.plans.observation_table import ObservationTable, SmoothedTable, received_files
 from phenoflow.sources.published import PublishedTables
@@ -77,6 +77,22 @@ def test_merged_files_equal_a_fresh_load(spark, tables, fresh, tmp_path):
     assert "season" in plan.split("PartitionFilters: [")[1].split("]")[0]
 
 
+def test_a_merge_compares_readings_once(spark, tables, tmp_path, monkeypatch):
+    day, root = dt.datetime(2024, 1, 1), f"{tmp_path}/in"
+    rows = [(1, 1, -6.9, 112.3, day, 0.5, None), (1, 2, -6.9, 112.4, day, 0.5, None), (2, 1, -6.9, 112.3, day, 0.5, None)]
+    spark.createDataFrame(rows, READINGS_SCHEMA).write.parquet(f"{root}/ndvi_readings.parquet")
+    tables.files().write.parquet(f"{root}/scene_files.parquet")
+    compared, dedupe = [], ingest.dedupe_observations
+    monkeypatch.setattr(ingest, "dedupe_observations", lambda *args, **further: compared.append(1) or dedupe(*args, **further))
+    table = ObservationTable(PublishedTables(spark, f"{tmp_path}/store"))
+    table.merge(Tables(spark, root), [1])
+    table.merge(Tables(spark, root), [2])  # the earlier season takes a day from the later one: both have changed
+    assert len(compared) == 2
+    assert sorted(map(tuple, table.changes(["2"]).collect())) == [("2023", -6.9, 112.3), ("2024", -6.9, 112.3)]
+    table.merge(Tables(spark, root), [2])
+    assert table.changes(["2"]).count() == 0
+
+
 def test_a_stopped_stream_goes_on_where_it_was(spark, tables, fresh, tmp_path):
     smoothed = SmoothedTable(ObservationTable(PublishedTables(spark, f"{tmp_path}/store")), "2023", 15, 2)
     for row in tables.files().orderBy("arrived_at").collect():

@@ -113,6 +113,21 @@ def test_a_stopped_stream_goes_on_where_it_was(spark, tables, fresh, tmp_path):
     assert _rows(smoothed.rows()) == _rows(series.smooth_season(load_observations(tables), "2023", 15, 2))
 
 
+def test_files_that_wait_together_are_merged_together(spark, tables, fresh, tmp_path, monkeypatch):
+    merges, merge = [], ObservationTable.merge
+    monkeypatch.setattr(ObservationTable, "merge", lambda self, source, ids: merges.append(ids) or merge(self, source, ids))
+    smoothed = SmoothedTable(ObservationTable(PublishedTables(spark, f"{tmp_path}/store")), "2023", 15, 2)
+    tables.files().write.option("maxRecordsPerFile", 1).parquet(f"{tmp_path}/announced")
+    observations.follow_smoothed(smoothed, tables, f"{tmp_path}/announced")
+    assert merges == [[1, 3, 2, 4]]
+    assert _rows(smoothed.observations.observations()) == fresh
+    received = Tables(spark, f"{tmp_path}/received")  # what had arrived with the third file
+    tables.files().filter("file_id != 4").write.parquet(received.path("scene_files"))
+    tables.readings().filter("file_id != 4").write.parquet(received.path("ndvi_readings"))
+    assert _rows(smoothed.observations.observations(after=2)) == _rows(load_observations(received))
+    assert _rows(smoothed.rows(after=2)) == _rows(series.smooth_season(load_observations(received), "2023", 15, 2))
+
+
 def test_only_changed_locations_are_smoothed(spark, tables, tmp_path):
     smoothed = SmoothedTable(ObservationTable(PublishedTables(spark, str(tmp_path))), "2023", 15, 2)
     smoothed.observations.merge(tables, [1, 2, 3])

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from phenoflow.operators import selection, series
 from phenoflow.plans import queries
 from phenoflow.plans.clustering import cluster_smoothed
+from phenoflow.plans.study import Study
 from phenoflow.sources.tables import ACTIONS_SCHEMA
 
 
@@ -44,3 +45,8 @@ def test_only_the_draw_that_counts_is_made_and_on_all_cores(spark, monkeypatch):
     assert drawn == [[3]]
     plan = draw(actions, grid)._jdf.queryExecution().executedPlan().toString()
     assert "REPARTITION_BY_NUM" in plan  # few locations are not put together in one task
+
+
+def test_jobs_read_only_the_columns_of_the_observations_that_they_need(spark, data_root):
+    plan = Study(spark, f"{data_root}/sf0.001").observations.groupBy("season").count()._jdf.queryExecution().executedPlan().toString()
+    assert "ReadSchema: struct<season:string>" in plan

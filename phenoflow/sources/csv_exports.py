@@ -10,10 +10,13 @@ Fields may be quoted, but may not contain line breaks.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property, reduce
+from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from phenoflow.plans.storage import keep_table, materialize
 from phenoflow.sources.tables import READINGS_SCHEMA, Tables
 
 # Header name of each readings column.
@@ -40,28 +43,35 @@ class CsvExports(Tables):
         lines = self.spark.read.text(self.exports).select(
             F.col("file_id").cast("long").alias("file_id"), F.col("_metadata.file_path").alias("path"),
             place.alias("line_no"), "value", names.alias("names"))
-        return lines.where(F.trim("value") != "").withColumn(
-            "is_header", F.size(F.array_intersect("names", F.array(*map(F.lit, REQUIRED)))) == len(REQUIRED))
+        named = F.size(F.array_intersect("names", F.array(*map(F.lit, REQUIRED)))) == len(REQUIRED)
+        likely = reduce(and_, [F.col("value").contains(name) for name in REQUIRED])  # spares data lines the closer look
+        return lines.where(F.trim("value") != "").withColumn("is_header", F.when(likely, named).otherwise(False))
 
+    @cached_property
     def _parsed(self) -> DataFrame:
-        """Data lines with their typed fields and `broken`, the names of those that can't be read."""
+        """Data lines with their typed fields and `broken`, the names of those that can't be read.
+
+        The text is parsed once; all later steps read the typed rows.
+        """
         lines = self._lines()
-        headers = lines.where("is_header").groupBy("path").agg(F.min_by("names", "line_no").alias("header"))
+        headers = materialize(lines.where("is_header").groupBy("path").agg(F.min_by("names", "line_no").alias("header")))
         width = headers.agg(F.max(F.size("header"))).first()[0] or 1
         fields = F.from_csv("value", ", ".join(f"c{i} string" for i in range(width)))
-        data = lines.where(~F.col("is_header")).drop("names", "is_header").join(headers, "path", "left").withColumn("_f", fields)
+        data = lines.where(~F.col("is_header")).drop("names", "is_header").join(F.broadcast(headers), "path", "left").withColumn("_f", fields)
         values = data.withColumn("_v", F.array(*[F.col("_f")[f"c{i}"] for i in range(width)]))
         text = {c: F.get("_v", (F.array_position("header", F.lit(h)) - 1).cast("int")) for c, h in HEADER.items()}
         typed = {c: F.trim(t).try_cast(READINGS_SCHEMA[c].dataType) for c, t in text.items()}
         broken = [F.when(text[c].isNotNull() & typed[c].isNull(), F.lit(h)) for c, h in HEADER.items()]
         no_header = F.when(F.col("header").isNull(), F.lit("header"))
-        return values.select(
-            "file_id", "path", "line_no", F.col("value").alias("line"),
-            *[typed[c].alias(c) for c in HEADER], F.array_compact(F.array(no_header, *broken)).alias("broken"))
+        parsed = values.select(
+            "file_id", "path", "line_no", "value", *[typed[c].alias(c) for c in HEADER],
+            F.array_compact(F.array(no_header, *broken)).alias("broken"))
+        line = F.when(F.size("broken") > 0, F.col("value")).alias("line")
+        return keep_table(parsed.select("file_id", "path", "line_no", line, *HEADER, "broken"), "parsed")
 
     def readings(self) -> DataFrame:
-        return self._parsed().where(F.size("broken") == 0).select(*READINGS_SCHEMA.names)
+        return self._parsed.where(F.size("broken") == 0).select(*READINGS_SCHEMA.names)
 
     def unreadable(self) -> DataFrame:
         """Lines left out, with their file and the fields that can't be read."""
-        return self._parsed().where(F.size("broken") > 0).select("file_id", "path", "line_no", "line", "broken")
+        return self._parsed.where(F.size("broken") > 0).select("file_id", "path", "line_no", "line", "broken")

@@ -71,6 +71,7 @@ def test_csv_exports_by_header_name(spark, tmp_path):
     assert left_out == {(1, "NDVI"), (2, "tanggal"), (3, "header")}
     lines = [r["ndvi"] for r in tables.readings().where("file_id = 1").orderBy("line_no").collect()]
     assert lines == [0.5, None]
+    assert "FileScan text" not in tables.readings()._jdf.queryExecution().executedPlan().toString()  # parsed once, for all steps
 
 
 def test_one_call_clusters_any_smoothed_rows(spark):

@@ -132,3 +132,10 @@ def test_audit_of_brushes_words_and_empty_sessions(spark):
     problems = selection.selection_audit(acts, grid, selection.selection_edits(acts, grid)).collect()
     assert sorted((r["session_id"], r["seq"], r["problem"]) for r in problems) == [
         (1, 2, "unknown_action"), (1, 3, "bad_brush"), (2, 1, "bad_brush"), (2, 2, "empty_selection")]
+
+
+def test_conflicts_shuffle_readings_once(tiny):
+    found = ingest.duplicate_conflicts(ingest.ingest(tiny).scan)
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    got = {tuple(r)[3:] for r in found.collect()}
+    assert got == {(2, 1, 2, True, 1, 1, 0.2), (2, 2, 2, True, 1, 3, 0.4)}
